@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketyard.operators.audit import OPERATIONS
-from ticketyard.operators.reports import LAST_SECOND
+from ticketyard.operators.reports import last_second
 
 # Mandatory columns per table; the first is the table's id.
 MANDATORY = {
@@ -189,7 +189,7 @@ def period_days(periods: DataFrame) -> DataFrame:
     """Periods expanded to the calendar days they cover, for an equi-join on
     the order day instead of a range join."""
     first = F.to_date("fecha_inicio")
-    last = F.to_date(F.col("fecha_fin") + LAST_SECOND)
+    last = F.to_date(F.col("fecha_fin") + last_second())
     return periods.withColumn("_day", F.explode(F.sequence(first, last)))
 
 
@@ -209,7 +209,7 @@ def stale_report_periods(reports: DataFrame, fact: DataFrame) -> DataFrame:
     )
     joined = period_days(periods).join(counts, "_day")
     late = joined.where(
-        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + LAST_SECOND)
+        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + last_second())
         & (F.col("fecha_creacion") > F.col("generated_at"))
     )
     return (
@@ -243,7 +243,7 @@ def stored_report_diff(
         .withColumn("_day", F.to_date("order_date_time"))
     )
     matched = period_days(periods).join(counts, "_day").where(
-        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + LAST_SECOND)
+        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + last_second())
     )
     keys = ["fecha_inicio", "fecha_fin", "category_name", "channel_name", "agent_name"]
     current = (

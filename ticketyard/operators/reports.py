@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ticketyard.functions.numbers import rounded_ratio, scaled_units
 
-LAST_SECOND = F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+def last_second() -> Column:
+    """The interval 23:59:59 that closes a period's last day."""
+    return F.make_dt_interval(F.lit(0), F.lit(23), F.lit(59), F.lit(59))
 SUMMARY_COLUMNS = [
     "fecha_inicio",
     "fecha_fin",
@@ -41,7 +43,7 @@ def _ts(value: dt.date | dt.datetime) -> Column:
 
 def in_period(order_time: Column, start: Column, end: Column) -> Column:
     """order time from start through end + 23:59:59, inclusive (NULL never)."""
-    return order_time.between(start, end + LAST_SECOND)
+    return order_time.between(start, end + last_second())
 
 
 def labelled(fact: DataFrame, categorias: DataFrame, canales: DataFrame, agentes: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def monthly_summary_series(
     month = F.date_trunc("month", odt)
     # a month's period ends at its last day 23:59:59: later fractions of the
     # final second fall outside every month
-    within_day = odt <= F.date_trunc("day", odt) + LAST_SECOND
+    within_day = odt <= F.date_trunc("day", odt) + last_second()
     last_end = dt.datetime(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
     tickets = fact.where(
         (odt >= _ts(first_month)) & (odt < F.lit(last_end).cast("timestamp_ntz")) & within_day

@@ -12,19 +12,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or, when
+    that setting is absent, the SparkContext's checkpoint folder).
 
     Warehouses created for a run and lineage cuts live here, never in a
     machine-local temporary folder."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; name a shared folder that all executors can reach"
-        )
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(
+        f"{CHECKPOINT_SETTING} is not set; name a shared folder that all executors can reach"
+    )
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
