@@ -8,8 +8,10 @@ and nothing is deleted. A version counts once Spark's commit has written its
 ``_SUCCESS`` marker.
 
 A warehouse may start from a folder of read-only ``<name>.parquet`` tables
-(``seed``): until a table is first written, reads go to the seed; the first
-write copies the seed rows into version 1.
+(``seed``): until a table is first written, reads go to the seed. The first
+append creates a version that holds only the new rows plus a ``_seed``
+marker file, meaning "the seed rows, then these": appends never copy the
+seed. A replacement writes a full version without the marker.
 """
 
 from __future__ import annotations
@@ -73,6 +75,10 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         return self._current(name) is not None or self.seed is not None
 
+    def _has_seed_marker(self, name: str, version: int) -> bool:
+        p, fs = self._fs_path(f"{self._version_path(name, version)}/_seed")
+        return bool(fs.exists(p))
+
     def table(self, name: str) -> DataFrame:
         version = self._current(name)
         schema = TABLES.get(name)
@@ -80,7 +86,10 @@ class Warehouse:
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            return reader.parquet(self._version_path(name, version))
+            own = reader.parquet(self._version_path(name, version))
+            if self.seed is not None and self._has_seed_marker(name, version):
+                return read_table(self.spark, self.seed, name).unionByName(own)
+            return own
         if self.seed is not None:
             return read_table(self.spark, self.seed, name)
         if schema is None:
@@ -103,17 +112,24 @@ class Warehouse:
         )
         self._versions[name] = version
 
-    def _materialize(self, name: str) -> int:
-        version = self._current(name)
-        if version is None:
-            self.replace(name, self.table(name))
-            version = self._versions[name]
-        return version
-
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table's current version."""
-        version = self._materialize(name)
-        self._conform(name, df).write.mode("append").parquet(self._version_path(name, version))
+        version = self._current(name)
+        rows = self._conform(name, df)
+        if version is None and self.seed is not None:
+            # a version over the seed: the new rows and a marker, no copy
+            _, highest = self._list_versions(name)
+            version = highest + 1
+            path = self._version_path(name, version)
+            rows.write.mode("errorifexists").parquet(path)
+            marker, fs = self._fs_path(f"{path}/_seed")
+            fs.create(marker, False).close()
+            self._versions[name] = version
+            return
+        if version is None:
+            self.replace(name, rows)
+            return
+        rows.write.mode("append").parquet(self._version_path(name, version))
 
     def truncate(self, name: str) -> None:
         """Make the table empty (a new, empty version)."""
