@@ -18,56 +18,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST_TIME = r"^(\d{1,2})[-/.](\d{1,2})[-/.](\d{4})(?: (\d{1,2}):(\d{1,2}))?$"
-YEAR_FIRST_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
-
-
-def _int_part(c: Column, pattern: str, idx: int) -> Column:
-    return _part(c, pattern, idx).cast("int")
+DAY_FIRST_WITH_TIME = r"^(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_DATE_ONLY = r"^(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4})$"
+YEAR_FIRST = r"^((?!0000)\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
 def parse_day_first_timestamp(c: Column | str) -> Column:
     """'DD-MM-YYYY HH24:MI' (and the variants above) to TIMESTAMP_NTZ.
 
-    The wall-clock value is built with ``try_make_timestamp_ntz`` so no
-    session time zone or daylight-saving gap can shift it; impossible dates
-    such as 31-02-2023 give NULL."""
+    The parts are rearranged into year-month-day order by one pattern
+    replacement and typed with ``try_cast(... AS timestamp_ntz)``, which
+    rejects impossible dates and times (31-02-2023, 24:00) and does not
+    depend on the session time zone."""
     c = F.col(c) if isinstance(c, str) else c
-    p = DAY_FIRST_TIME
-    has_time = _part(c, p, 4) != ""
-    year = _int_part(c, p, 3)
-    hour = F.when(has_time, _int_part(c, p, 4)).otherwise(F.lit(0))
-    minute = F.when(has_time, _int_part(c, p, 5)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        years=year,
-        months=_int_part(c, p, 2),
-        days=_int_part(c, p, 1),
-        hours=hour,
-        mins=minute,
-        secs=F.lit(0),
+    with_time = F.regexp_replace(c, DAY_FIRST_WITH_TIME, "$3-$2-$1 $4:$5:00")
+    date_only = F.regexp_replace(c, DAY_FIRST_DATE_ONLY, "$3-$2-$1 00:00:00")
+    return (
+        F.when(c.rlike(DAY_FIRST_WITH_TIME), with_time.try_cast("timestamp_ntz"))
+        .when(c.rlike(DAY_FIRST_DATE_ONLY), date_only.try_cast("timestamp_ntz"))
     )
-    return F.when(c.rlike(p) & (year >= 1), ts)
 
 
 def parse_year_first_date(c: Column | str) -> Column:
     """'YYYY-MM-DD' (leading zeros optional) to DATE; other forms give NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    p = YEAR_FIRST_DATE
-    year = _int_part(c, p, 1)
-    ts = F.try_make_timestamp_ntz(
-        years=year,
-        months=_int_part(c, p, 2),
-        days=_int_part(c, p, 3),
-        hours=F.lit(0),
-        mins=F.lit(0),
-        secs=F.lit(0),
-    )
-    return F.when(c.rlike(p) & (year >= 1), ts.cast("date"))
+    return F.when(c.rlike(YEAR_FIRST), c.try_cast("date"))
 
 
 def parse_plain_decimal(c: Column | str) -> Column:

@@ -31,6 +31,7 @@ from ticketyard.functions.parse import (
     parse_year_first_date,
 )
 from ticketyard.functions.text import too_wide
+from ticketyard.operators.staging import spread_for_cpu
 from ticketyard.schemas import STAGING_TEXT_FIELDS
 
 TIME_FIELDS = ["order_date_time", "issue_reported_at", "issue_responded"]
@@ -83,6 +84,7 @@ def city_lookup(clientes: DataFrame) -> DataFrame:
 def assess_candidates(cands: DataFrame, clientes: DataFrame) -> DataFrame:
     """Candidates with typed ``t_`` columns, the resolved city id and
     ``reasons`` (an empty array for an insertable row)."""
+    cands = spread_for_cpu(cands)
     id_counts = (
         cands.where(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
@@ -163,7 +165,7 @@ def staging_violations(staging: DataFrame) -> DataFrame:
     width violation, with a sorted ``violations`` array."""
     from ticketyard.schemas import MODEL_WIDTHS
 
-    typed = with_typing(staging)
+    typed = with_typing(spread_for_cpu(staging))
     checks = typing_failures() + [
         F.when(too_wide(c, MODEL_WIDTHS[c]), F.lit(f"too_wide_{c}")) for c in STAGING_TEXT_FIELDS
     ]

@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from ticketyard.functions.text import too_wide
+from ticketyard.operators.staging import spread_for_cpu
 from ticketyard.schemas import INGEST_WIDTHS, STAGING_TEXT_FIELDS
 
 SPLIT_SCHEMA = StructType(
@@ -91,7 +92,7 @@ INTEGER_TEXT = r"^[ \t]*[+-]?\d+[ \t]*$"
 
 def parsed_records(lines: DataFrame) -> DataFrame:
     """Non-blank records with their fields, row number and reject reasons."""
-    records = lines.where(F.trim(F.col("line"), F.lit(BLANKS)) != "")
+    records = spread_for_cpu(lines.where(F.trim(F.col("line"), F.lit(BLANKS)) != ""))
     split = records.withColumn("_p", split_records(F.col("line")))
     fields = [F.get(F.col("_p.fields"), i).alias(name) for i, name in enumerate(STAGING_TEXT_FIELDS)]
     raw_rn = F.get(F.col("_p.fields"), 20)
