@@ -67,20 +67,32 @@ def response_minutes_units(derive: bool) -> Column:
     return scaled_units("response_time_minutes", 2)
 
 
-def summary_measures(derive_response_time: bool = False) -> tuple[list[Column], list[Column]]:
-    """(aggregate columns, finishing columns) of the summary measures."""
-    resp_unit = MICROS_PER_MINUTE if derive_response_time else 100
-    aggs = [
-        F.count(F.lit(1)).alias("total_tickets"),
+PARTIALS = ["_n", "_csat_sum", "_csat_n", "_price_sum", "_price_n", "_resp_sum", "_resp_n"]
+
+
+def partial_measures(derive_response_time: bool = False) -> list[Column]:
+    """Decomposable pieces of the summary measures: counts and exact sums,
+    which can be summed again after a first aggregation."""
+    resp = response_minutes_units(derive_response_time)
+    return [
+        F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("csat_score").cast("decimal(38,0)")).alias("_csat_sum"),
         F.count("csat_score").alias("_csat_n"),
         F.sum(scaled_units("item_price", 2)).alias("_price_sum"),
         F.count("item_price").alias("_price_n"),
-        F.sum(response_minutes_units(derive_response_time)).alias("_resp_sum"),
-        F.count(response_minutes_units(derive_response_time)).alias("_resp_n"),
+        F.sum(resp).alias("_resp_sum"),
+        F.count(resp).alias("_resp_n"),
     ]
-    finish = [
-        F.col("total_tickets").cast("long").alias("total_tickets"),
+
+
+def merged_partials() -> list[Column]:
+    return [F.sum(c).alias(c) for c in PARTIALS]
+
+
+def finished_measures(derive_response_time: bool = False) -> list[Column]:
+    resp_unit = MICROS_PER_MINUTE if derive_response_time else 100
+    return [
+        F.col("_n").cast("long").alias("total_tickets"),
         rounded_ratio(F.col("_csat_sum"), F.col("_csat_n"), 2, "decimal(5,2)").alias("promedio_csat"),
         rounded_ratio(F.col("_price_sum"), F.col("_price_n"), 2, "decimal(10,2)", per_unit=100).alias(
             "promedio_precio"
@@ -89,7 +101,24 @@ def summary_measures(derive_response_time: bool = False) -> tuple[list[Column],
             "promedio_respuesta"
         ),
     ]
-    return aggs, finish
+
+
+IDS = ["id_categoria", "id_canal", "id_agente"]
+
+
+def _summarise(tickets: DataFrame, categorias, canales, agentes, extra_keys: list[str], derive: bool) -> DataFrame:
+    """Aggregate by dimension ids first, then label and merge.
+
+    Ids map to at most one label each, and counts and sums are
+    decomposable, so grouping on ids before the joins gives the same result
+    while the joins see one row per id combination instead of one per
+    ticket; the hot agent never meets a join."""
+    by_ids = tickets.groupBy(*extra_keys, *IDS).agg(*partial_measures(derive))
+    return (
+        labelled(by_ids, categorias, canales, agentes)
+        .groupBy(*extra_keys, *LABELS)
+        .agg(*merged_partials())
+    )
 
 
 def summary_report(
@@ -103,13 +132,14 @@ def summary_report(
 ) -> DataFrame:
     """Tickets and averages per (category, channel, agent) for one period.
 
-    The period filter runs before the joins and the aggregation is partial
-    per task, so one shuffle of small partial rows carries the group-by."""
+    The period filter reaches the Parquet scan; tickets are aggregated per
+    dimension ids (partial per task), then labelled and merged."""
     s, e = _ts(start), _ts(end)
     tickets = fact.where(in_period(F.col("order_date_time"), s, e))
-    aggs, finish = summary_measures(derive_response_time)
-    grouped = labelled(tickets, categorias, canales, agentes).groupBy(*LABELS).agg(*aggs)
-    return grouped.select(s.alias("fecha_inicio"), e.alias("fecha_fin"), *LABELS, *finish)
+    grouped = _summarise(tickets, categorias, canales, agentes, [], derive_response_time)
+    return grouped.select(
+        s.alias("fecha_inicio"), e.alias("fecha_fin"), *LABELS, *finished_measures(derive_response_time)
+    )
 
 
 def monthly_summary_series(
@@ -133,14 +163,13 @@ def monthly_summary_series(
     tickets = fact.where(
         (odt >= _ts(first_month)) & (odt < F.lit(last_end).cast("timestamp_ntz")) & within_day
     ).withColumn("_month", month.cast("timestamp_ntz"))
-    aggs, finish = summary_measures(False)
-    grouped = labelled(tickets, categorias, canales, agentes).groupBy("_month", *LABELS).agg(*aggs)
+    grouped = _summarise(tickets, categorias, canales, agentes, ["_month"], False)
     month_end = F.date_sub(F.add_months(F.to_date("_month"), 1), 1)
     return grouped.select(
         F.col("_month").alias("fecha_inicio"),
         month_end.cast("timestamp_ntz").alias("fecha_fin"),
         *LABELS,
-        *finish,
+        *finished_measures(False),
     )
 
 
@@ -151,18 +180,21 @@ def channel_pivot(fact: DataFrame, categorias: DataFrame, canales: DataFrame) ->
     category seen only on other channels keeps a row of zeros. Conditional
     counts replace ``pivot`` so no job is spent discovering values and empty
     cells are 0."""
-    joined = (
-        fact.select("id_categoria", "id_canal")
-        .join(categorias.select("id_categoria", "category"), "id_categoria")
-        .join(canales.select("id_canal", "channel_name"), "id_canal")
+    pairs = fact.groupBy("id_categoria", "id_canal").agg(F.count(F.lit(1)).alias("_n"))
+    joined = pairs.join(categorias.select("id_categoria", "category"), "id_categoria").join(
+        canales.select("id_canal", "channel_name"), "id_canal"
     )
     ch = F.col("channel_name")
+
+    def tickets_on(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(ch == name, F.col("_n")).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
     return (
         joined.groupBy("category")
         .agg(
-            F.count_if(ch == "Email").cast("long").alias("email"),
-            F.count_if(ch == "Inbound").cast("long").alias("inbound"),
-            F.count_if(ch == "Outcall").cast("long").alias("outcall"),
+            tickets_on("Email").alias("email"),
+            tickets_on("Inbound").alias("inbound"),
+            tickets_on("Outcall").alias("outcall"),
         )
         .orderBy(F.col("category").asc_nulls_first())
     )
