@@ -115,12 +115,24 @@ def width_violations(spec: DimensionSpec) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def split_members(members: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
-    """(insertable members, quarantined members with ``reasons``)."""
-    flagged = members.withColumn("reasons", width_violations(spec))
+def flagged_members(staging: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Unseen members with ``reasons`` (empty when insertable)."""
+    return unseen_members(staging, dim, spec).withColumn("reasons", width_violations(spec))
+
+
+def numbered_rows(
+    flagged: DataFrame, spec: DimensionSpec, load_time: dt.datetime, after_id: int
+) -> DataFrame:
+    """Dimension rows for the insertable members, numbered after ``after_id``."""
     ok = flagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = flagged.where(F.size("reasons") > 0)
-    return ok, bad
+    numbered = with_dense_ids(ok, spec.id_col, after_id, spec.keys)
+    t = F.lit(load_time).cast("timestamp_ntz")
+    if spec.table == "agentes":
+        return numbered.select(
+            spec.id_col, "agent_name", "supervisor", "manager", "tenure_bucket",
+            t.alias("fecha_creacion"), F.lit(None).cast("timestamp_ntz").alias("fecha_actualizacion"),
+        )
+    return numbered.select(spec.id_col, *spec.keys, t.alias("fecha_creacion"))
 
 
 def new_dimension_rows(
@@ -130,18 +142,8 @@ def new_dimension_rows(
 
     ``staging`` must already have empty text as NULL; ``after_id`` is the
     dimension's current maximum id."""
-    members = unseen_members(staging, dim, spec)
-    ok, bad = split_members(members, spec)
-    numbered = with_dense_ids(ok, spec.id_col, after_id, spec.keys)
-    t = F.lit(load_time).cast("timestamp_ntz")
-    if spec.table == "agentes":
-        out = numbered.select(
-            spec.id_col, "agent_name", "supervisor", "manager", "tenure_bucket",
-            t.alias("fecha_creacion"), F.lit(None).cast("timestamp_ntz").alias("fecha_actualizacion"),
-        )
-    else:
-        out = numbered.select(spec.id_col, *spec.keys, t.alias("fecha_creacion"))
-    return out, bad
+    flagged = flagged_members(staging, dim, spec)
+    return numbered_rows(flagged, spec, load_time, after_id), flagged.where(F.size("reasons") > 0)
 
 
 def agent_attribute_conflicts(staging: DataFrame, agentes: DataFrame) -> DataFrame:

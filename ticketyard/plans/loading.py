@@ -103,12 +103,13 @@ def load_dimension(
     """Append a dimension's new members; write its audit row."""
     dim = wh.table(spec.table)
     after = current_max(dim, spec.id_col)
-    rows, rejected = dims.new_dimension_rows(staging, dim, spec, load_time, after)
-    rejected = rejected.checkpoint()
+    # one evaluation of the anti-join: both outputs read this checkpoint
+    flagged = dims.flagged_members(staging, dim, spec).checkpoint()
+    rejected = flagged.where(F.size("reasons") > 0)
     _fail_if_rejected(rejected, spec.table, on_error)
-    rows = rows.checkpoint()
+    rows = dims.numbered_rows(flagged, spec, load_time, after)
     wh.append(spec.table, rows)
-    inserted = rows.count()
+    inserted = flagged.where(F.size("reasons") == 0).count()
     if not rejected.isEmpty():
         _quarantine(wh, spec.table, rejected, load_time)
     if audit is not None:
