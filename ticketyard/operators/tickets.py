@@ -32,7 +32,7 @@ from ticketyard.functions.parse import (
 )
 from ticketyard.functions.text import too_wide
 from ticketyard.operators.staging import spread_for_cpu
-from ticketyard.schemas import STAGING_TEXT_FIELDS
+from ticketyard.schemas import MODEL_WIDTHS, STAGING_TEXT_FIELDS
 
 TIME_FIELDS = ["order_date_time", "issue_reported_at", "issue_responded"]
 
@@ -163,8 +163,6 @@ def new_ticket_rows(
 def staging_violations(staging: DataFrame) -> DataFrame:
     """Every staged row (loaded ids included) with at least one typing or
     width violation, with a sorted ``violations`` array."""
-    from ticketyard.schemas import MODEL_WIDTHS
-
     typed = with_typing(spread_for_cpu(staging))
     checks = typing_failures() + [
         F.when(too_wide(c, MODEL_WIDTHS[c]), F.lit(f"too_wide_{c}")) for c in STAGING_TEXT_FIELDS
