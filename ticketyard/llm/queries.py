@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.llm.encoding import encoding_digests
+from ticketyard.llm.language_model import score_documents
 from ticketyard.llm.near_duplicates import near_duplicates
 from ticketyard.llm.packing import pack_documents
 from ticketyard.llm.repeated_text import remove_repeats
+from ticketyard.llm.web_archives import archive_pages
 from ticketyard.sources.tables import read_table
 
 
@@ -39,3 +41,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, folder, "documents"), length=100)
     removed = F.col("n_bytes") - F.octet_length("kept")
     return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents; a tenth of them, by their id, isn't learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all pages after a round trip through WARC archives."""
+    return archive_pages(read_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
