@@ -11,6 +11,7 @@ from ticketyard.llm.encoding import encoding_digests
 from ticketyard.llm.language_model import score_documents
 from ticketyard.llm.near_duplicates import near_duplicates
 from ticketyard.llm.packing import pack_documents
+from ticketyard.llm.page_text import extract_text
 from ticketyard.llm.repeated_text import remove_repeats
 from ticketyard.llm.web_archives import archive_pages
 from ticketyard.sources.tables import read_table
@@ -52,3 +53,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all pages after a round trip through WARC archives."""
     return archive_pages(read_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
