@@ -187,7 +187,8 @@ def _verify(size: int, percent: int):
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: (doc_id, n_shingles, component_id, kept).
+    """One row per document: (doc_id, n_shingles, component_id, text_key, kept),
+    text_key being xxhash64(text), to tell texts of one doc_id apart.
 
     Two documents are linked if their sets of `shingle_words`-word shingles
     have a Jaccard similarity of at least `percent` / 100; component_id is the
@@ -240,6 +241,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     named = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select("set_key", "n_shingles", "component_id")
-    out = sketches.select("doc_id", "n_shingles", "set_key").join(named, ["set_key", "n_shingles"], "left")
+    out = sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(named, ["set_key", "n_shingles"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    out = out.select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
+    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

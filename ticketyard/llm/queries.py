@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketyard.llm.code_search import nearest_codes, sign_code
 from ticketyard.llm.encoding import encoding_digests
 from ticketyard.llm.language_model import score_documents
 from ticketyard.llm.near_duplicates import near_duplicates
+from ticketyard.llm.near_vectors import near_vectors
 from ticketyard.llm.packing import pack_documents
 from ticketyard.llm.page_text import extract_text
 from ticketyard.llm.repeated_text import remove_repeats
+from ticketyard.llm.toxicity import score_toxicity
 from ticketyard.llm.web_archives import archive_pages
 from ticketyard.sources.tables import read_table
 
@@ -34,7 +37,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
-    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +61,24 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents; a fifth of them, by their id, isn't learned from."""
+    scored = score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"), fifth_held_out)
+    return scored.select("doc_id", "held_out", "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def fifth_held_out(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return near_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def nearest_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding, by its id."""
+    codes = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    return nearest_codes(codes.where("id % 20 = 0"), codes, k=10)

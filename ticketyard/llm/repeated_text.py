@@ -293,7 +293,8 @@ def _cut(length: int):
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Each document without the bytes that a repeated string covers:
-    (doc_id, n_bytes, n_spans, kept), `kept` being the remaining UTF-8 bytes.
+    (doc_id, text_key, n_bytes, n_spans, kept), `kept` being the remaining UTF-8
+    bytes and text_key xxhash64(text), 0 for a null.
 
     A byte goes if a string of `length` bytes over it also starts earlier: in a
     document of smaller doc_id, or further left in the same one. Matches never
@@ -321,4 +322,4 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     )
     spans = contexts.groupBy("shard").applyInArrow(_repeats(length), notes)
     cut = held.cogroup(copies.unionAll(spans).groupBy("to")).applyInArrow(_cut(length), "doc_id long, text_key long, n_bytes long, n_spans long, kept binary")
-    return cut.select(F.when(F.col("doc_id") < last, F.col("doc_id")).alias("doc_id"), "n_bytes", "n_spans", "kept")
+    return cut.select(F.when(F.col("doc_id") < last, F.col("doc_id")).alias("doc_id"), "text_key", "n_bytes", "n_spans", "kept")
