@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from ticketyard.llm.wordhash import mix, slices, utf8, words
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 12 << 20
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x52DCE729E6546B64)
 DISCOUNT = 0.75
 PRIOR = 0.1
+#: Bytes of a hash that tell the successors of one state apart.
+PAIR_BYTES = 6
 
 
 def _tokens(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +49,18 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The low `width` bytes of unsigned integers, all first bytes first: small
+    counts then compress to little."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width].T).tobytes()
+
+
+def _values(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    out[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
+    return out.view(np.int64)[:, 0]
+
+
 def _vocabulary(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,12 +105,12 @@ def _ask(shards: int):
         ends = np.append(first, len(owners))[at]
         rows = [s for s in range(shards) if at[s + 1] > at[s]]
 
-        def parts(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-            return pa.array([values[bounds[s] : bounds[s + 1]].tobytes() for s in rows], pa.binary())
+        def parts(values: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
+            return pa.array([_planes(values[bounds[s] : bounds[s + 1]], width) for s in rows], pa.binary())
 
         return pa.table({
             "shard": pa.array(rows, pa.int64()), "chunk": pa.array([key[0].as_py()] * len(rows), pa.int64()),
-            "states": parts(states, at), "sizes": parts(sizes, at), "pairs": parts(pairs, ends), "counts": parts(counts, ends),
+            "states": parts(states, at, 8), "sizes": parts(sizes, at, 4), "pairs": parts(pairs, ends, PAIR_BYTES), "counts": parts(counts, ends, 4),
         })
 
     return run
@@ -105,22 +119,24 @@ def _ask(shards: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Counts of all asked pairs and states, each chunk's in the order it sent."""
 
-    def joined(name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.frombuffer(d, dtype=kind) for d in table[name].to_pylist()]
+    def joined(name: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+        parts = [_values(d, width) for d in table[name].to_pylist()]
         return np.concatenate(parts), np.cumsum([0] + [len(p) for p in parts])
 
-    states, by_state = joined("states", np.uint64)
-    pairs, by_pair = joined("pairs", np.uint64)
+    states, by_state = joined("states", 8)
+    pairs, by_pair = joined("pairs", PAIR_BYTES)
     _, state = np.unique(states, return_inverse=True)
-    _, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
-    counts = np.bincount(pair, weights=joined("counts", np.uint32)[0]).astype(np.int64)
-    owner = np.repeat(state, joined("sizes", np.uint32)[0])[first]
+    sizes = joined("sizes", 4)[0]
+    full = mix(np.repeat(states, sizes).view(np.uint64)) + pairs.view(np.uint64)
+    _, first, pair = np.unique(full, return_index=True, return_inverse=True)
+    counts = np.bincount(pair, weights=joined("counts", 4)[0]).astype(np.int64)
+    owner = np.repeat(state, sizes)[first]
     uses = np.bincount(owner, weights=counts).astype(np.int64)[state]
     follow = np.bincount(owner, weights=counts > 0).astype(np.int64)[state]
     counts = counts[pair]
 
     def parts(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        return pa.array([_planes(values[a:b], 5) for a, b in zip(bounds, bounds[1:])], pa.binary())
 
     return pa.table({"to": table["chunk"], "from": table["shard"], "counts": parts(counts, by_pair), "uses": parts(uses, by_state), "follow": parts(follow, by_state)})
 
@@ -130,7 +146,7 @@ def _read(total: int, distinct: int):
         tokens, begins = _tokens(table["text"])
         pairs, owners, which, states = _pairs(tokens, begins)
         arcs = arcs.sort_by("from")
-        counts, uses, follow = (np.frombuffer(b"".join(arcs[c].to_pylist()), dtype=np.int64) for c in ("counts", "uses", "follow"))
+        counts, uses, follow = (np.concatenate([_values(d, 5) for d in arcs[c].to_pylist()]) for c in ("counts", "uses", "follow"))
         known = np.unique(owners)
         state = np.searchsorted(known, states)
         # Every word is also the state before its successor, and as many texts end as begin.
@@ -161,7 +177,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, shards = total // CHUNK_BYTES + 1, total // (4 * CHUNK_BYTES) + 6
+    chunks, shards = total // CHUNK_BYTES + 1, total // (3 * CHUNK_BYTES) + 6
     words_of = texts.where("not held_out").select("text").mapInArrow(_vocabulary(shards), "shard long, n long, data binary")
     sums = words_of.groupBy("shard").applyInArrow(_distinct, "n long, v long").agg(F.sum("n"), F.sum("v")).first()
 
