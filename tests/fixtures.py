@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ticketyard.functions.times import wall_time
 from ticketyard.schemas import STAGING, STAGING_TEXT_FIELDS
+from ticketyard.sources.export_files import parsed_records
 
 BATCH_1 = [
     'T1,Email,Returns,Refund,"Late, but ""ok""",O1,01-08-2023 00:00,02-08-2023 10:00,02-08-2023 10:30,2023-08-02,Lima,Books,10.50,5,Agent A,Sup 1,Mgr 1,0-30,Morning,5',
@@ -32,15 +34,8 @@ def lines_frame(spark, records: list[str], file_name: str = "export.csv"):
 
 def staging_frame(spark, records: list[str], load_time: dt.datetime):
     """Staging rows from CSV records, parsed with the library's parser."""
-    from ticketyard.sources.export_files import split_record
-
-    rows = []
-    for r in records:
-        fields, _ = split_record(r)
-        fields = (fields + [None] * 21)[:21]
-        rn = int(fields[20]) if fields[20] is not None else None
-        rows.append(tuple(fields[:20]) + (rn, load_time))
-    return spark.createDataFrame(rows, STAGING)
+    parsed = parsed_records(lines_frame(spark, records))
+    return parsed.select(*STAGING_TEXT_FIELDS, "row_number", wall_time(load_time).alias("load_timestamp"))
 
 
 def raw_rows(spark, rows: list[dict], load_time: dt.datetime):

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ticketyard.session import shared_folder
+
 
 def current_max(df: DataFrame, id_col: str) -> int:
     """Largest id in ``df`` (0 when empty). One scalar reaches the driver."""
@@ -36,13 +38,16 @@ def with_dense_ids(
     ``order_by`` should identify a row (e.g. the natural key), which makes
     the ids repeatable across recomputation."""
     spark = df.sparkSession
+    shared_folder(spark)
+    df = df.checkpoint()  # read twice below, computed once
     n_buckets = buckets or _buckets(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     key_hash = F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
-    numbered = df.withColumn("_bucket", F.pmod(key_hash, F.lit(n_buckets))).withColumn(
+    bucket = F.pmod(key_hash, F.lit(n_buckets))
+    numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
     )
-    sizes = numbered.groupBy("_bucket").agg(F.max("_rank").alias("_size"))
+    sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(

@@ -7,6 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+
+
 def empty_as_null(c: Column | str) -> Column:
     """Treat an empty string as a missing value, as the staging loader does."""
     c = F.col(c) if isinstance(c, str) else c
@@ -42,4 +45,8 @@ def day_month_year_time(c: Column | str) -> Column:
     """Format a timestamp as 'DD-MON-YYYY HH24:MI:SS' with the English month
     abbreviation in upper case, e.g. '07-AUG-2023 10:00:00'."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.date_format(c, "dd-MMM-yyyy HH:mm:ss"))
+    two = lambda part: F.lpad(part.cast("string"), 2, "0")
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), F.month(c))
+    day = F.concat_ws("-", two(F.day(c)), month, F.lpad(F.year(c).cast("string"), 4, "0"))
+    time = F.concat_ws(":", two(F.hour(c)), two(F.minute(c)), two(F.second(c)))
+    return F.when(c.isNotNull(), F.concat(day, F.lit(" "), time))

@@ -72,11 +72,8 @@ def csat_prediction(fact: DataFrame, seed: int = 42, holdout: float = 0.2) -> tu
     """Predict the score of tickets without one.
 
     A random forest (Spark ML, trained on the executors) is fitted on
-    tickets with a 1-5 score after a seeded 20% hold-out. A second seeded
-    split of the training rows decides between the forest and the most
-    frequent training score, so the published predictor is never worse than
-    the majority rule on data it has not seen. Returns (predictions, metrics
-    with held-out and baseline accuracy)."""
+    tickets with a 1-5 score after a seeded 20% hold-out. Returns (predictions,
+    metrics with the held-out accuracy and that of the most frequent score)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -84,7 +81,6 @@ def csat_prediction(fact: DataFrame, seed: int = 42, holdout: float = 0.2) -> tu
     data = _features(fact)
     scored = data.where(F.col("csat_score").between(1, 5)).withColumn("label", F.col("csat_score").cast("double"))
     train, held = scored.randomSplit([1 - holdout, holdout], seed=seed)
-    fit_part, check_part = train.randomSplit([0.8, 0.2], seed=seed + 1)
 
     stages = [
         StringIndexer(inputCol="agent_shift", outputCol="shift_ix", handleInvalid="keep"),
@@ -104,26 +100,16 @@ def csat_prediction(fact: DataFrame, seed: int = 42, holdout: float = 0.2) -> tu
         row = df.agg(F.avg((F.col(pred) == F.col("label")).cast("double"))).first()[0]
         return float(row or 0.0)
 
-    check_model = Pipeline(stages=stages).fit(fit_part)
-    checked = check_model.transform(check_part).withColumn("_maj", F.lit(float(majority)))
-    use_forest = accuracy(checked, "prediction") > accuracy(checked, "_maj")
-
-    model = Pipeline(stages=stages).fit(train) if use_forest else None
-
-    def predict(df: DataFrame) -> DataFrame:
-        if model is None:
-            return df.withColumn("prediction", F.lit(float(majority)))
-        return model.transform(df)
-
-    held_pred = predict(held).withColumn("_maj", F.lit(float(majority)))
+    model = Pipeline(stages=stages).fit(train)
+    held_pred = model.transform(held).withColumn("_maj", F.lit(float(majority)))
     metrics = {
-        "model": "random_forest" if use_forest else "majority",
+        "model": "random_forest",
         "majority_score": majority,
         "holdout_accuracy": accuracy(held_pred, "prediction"),
         "baseline_accuracy": accuracy(held_pred, "_maj"),
     }
     missing = data.where(F.col("csat_score").isNull())
-    out = predict(missing).select(
+    out = model.transform(missing).select(
         "id_ticket", F.greatest(F.lit(1), F.least(F.lit(5), F.col("prediction").cast("int"))).alias("predicted_csat")
     )
     return out, metrics

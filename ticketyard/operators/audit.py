@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.text import day_month_year_time
 from ticketyard.schemas import AUDIT
 
@@ -42,7 +43,7 @@ def recent_activity(audit: DataFrame, now: dt.datetime, limit: int = 10) -> Data
     """The ``limit`` newest entries at or after now minus 24 hours (no upper
     bound), newest first, ties broken by the higher id. A top-k: Spark keeps
     only ``limit`` rows per task before the final merge."""
-    since = F.lit(now).cast("timestamp_ntz") - F.expr("INTERVAL 24 HOURS")
+    since = wall_time(now) - F.expr("INTERVAL 24 HOURS")
     recent = audit.where(F.col("fecha_proceso") >= since)
     top = recent.orderBy(F.col("fecha_proceso").desc(), F.col("id_proceso").desc()).limit(limit)
     return top.select(
@@ -96,7 +97,7 @@ def audit_field_changes(audit: DataFrame) -> DataFrame:
     )
     body = F.regexp_replace(F.col("mensaje"), UPDATE_HEADER, "")
     # the text after the last line feed is incomplete (or empty): drop it
-    complete = F.regexp_replace(body, r"[^\n]*$", "")
+    complete = F.regexp_replace(body, r"[^\n]*\z", "")
     lines = F.split(complete, "\n")
     exploded = updates.select(
         "id_proceso", "nombre_tabla", "fecha_proceso",

@@ -36,6 +36,7 @@ from pyspark.sql.window import Window
 
 from ticketyard.functions.ids import with_dense_ids
 from ticketyard.functions.text import shortest_decimal, text_or_empty
+from ticketyard.operators.components import connected_components
 
 MESSAGE_LIMIT = 500
 
@@ -50,6 +51,7 @@ class ChangeSpec:
     delete_items: list[tuple[str, str]]
     not_null: list[str] = field(default_factory=list)
     unique: list[str] = field(default_factory=list)
+    unique_rule: str | None = None
     restrict_col: str | None = None
     ticket_prefix: bool = False
     decimal_fields: tuple[str, ...] = ()
@@ -64,6 +66,7 @@ AGENT_CHANGES = ChangeSpec(
     delete_items=[("ID_Agente", "id_agente"), ("Agent_Name", "agent_name"), ("Supervisor", "supervisor")],
     not_null=["agent_name"],
     unique=["agent_name"],
+    unique_rule="uk_agente_nombre",
     restrict_col="id_agente",
 )
 CUSTOMER_CHANGES = ChangeSpec(
@@ -84,6 +87,7 @@ PRODUCT_CHANGES = ChangeSpec(
     delete_items=[("ID_Producto", "id_producto"), ("Product_Category", "product_category")],
     not_null=["product_category"],
     unique=["product_category"],
+    unique_rule="uk_producto_categoria",
     restrict_col="id_producto",
 )
 CATEGORY_CHANGES = ChangeSpec(
@@ -99,6 +103,7 @@ CATEGORY_CHANGES = ChangeSpec(
     ],
     not_null=["category"],
     unique=["category", "sub_category"],
+    unique_rule="uk_cat_subcat",
     restrict_col="id_categoria",
 )
 CHANNEL_CHANGES = ChangeSpec(
@@ -110,6 +115,7 @@ CHANNEL_CHANGES = ChangeSpec(
     delete_items=[("ID_Canal", "id_canal"), ("Channel_Name", "channel_name")],
     not_null=["channel_name"],
     unique=["channel_name"],
+    unique_rule="uk_canal_nombre",
     restrict_col="id_canal",
 )
 TICKET_CHANGES = ChangeSpec(
@@ -126,6 +132,7 @@ TICKET_CHANGES = ChangeSpec(
     delete_items=[("ID_Ticket", "id_ticket"), ("Unique_ID", "unique_id"), ("CSAT_Score", "csat_score")],
     not_null=["unique_id"],
     unique=["unique_id"],
+    unique_rule="uk_unique_ticket",
     ticket_prefix=True,
     decimal_fields=("item_price",),
 )
@@ -165,30 +172,25 @@ def dimension_requests(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def _static_ok(reqs: DataFrame, spec: ChangeSpec, fact: DataFrame | None, agentes: DataFrame | None) -> DataFrame:
-    """Requests with ``_ok``: the verdict of the rules that do not depend on
-    other rows' state."""
+    """Requests with the ``_rules`` that they break whatever other rows hold,
+    and ``_ok`` if there are none."""
     is_update = F.col("operacion") == "UPDATE"
     is_delete = F.col("operacion") == "DELETE"
-    ok_update = F.lit(True)
-    for c in spec.not_null:
-        ok_update = ok_update & F.col(f"new_{c}").isNotNull()
+    broken = [F.when(is_update & F.col(f"new_{c}").isNull(), F.lit("not_null")) for c in spec.not_null]
     out = reqs
     if spec is TICKET_CHANGES:
-        ok_update = ok_update & F.coalesce(F.col("new_csat_score").between(1, 5), F.lit(True))
+        broken.append(F.when(is_update & ~F.col("new_csat_score").between(1, 5), F.lit("check_csat_score")))
         known = agentes.select(F.col("id_agente").alias("_known_agent")).distinct()
         out = out.join(known, out["new_id_agente"] == known["_known_agent"], "left")
-        ok_update = ok_update & (F.col("new_id_agente").isNull() | F.col("_known_agent").isNotNull())
-    ok_delete = F.lit(True)
+        broken.append(F.when(is_update & F.col("new_id_agente").isNotNull() & F.col("_known_agent").isNull(), F.lit("fk_agente")))
     if spec.restrict_col is not None and fact is not None:
         used = fact.where(F.col(spec.restrict_col).isNotNull()).groupBy(
             F.col(spec.restrict_col).alias("_used_id")
         ).agg(F.lit(True).alias("_used"))
         out = out.join(used, out["_target"] == used["_used_id"], "left")
-        ok_delete = F.col("_used").isNull()
-    verdict = F.when(is_update, ok_update).when(is_delete, ok_delete).otherwise(F.lit(False))
-    return out.withColumn("_ok", F.coalesce(verdict, F.lit(False))).select(
-        *reqs.columns, "_ok"
-    )
+        broken.append(F.when(is_delete & F.col("_used").isNotNull(), F.lit(spec.restrict_col.replace("id_", "fk_"))))
+    out = out.withColumn("_rules", F.array_compact(F.array(F.lit(None).cast("string"), *broken)))
+    return out.withColumn("_ok", (is_update | is_delete) & (F.size("_rules") == 0)).select(*reqs.columns, "_ok", "_rules")
 
 
 # -- entanglement ------------------------------------------------------------
@@ -204,29 +206,21 @@ def _key_struct(prefix: str, spec: ChangeSpec) -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").cast("string").alias(c) for c in spec.unique])
 
 
-def entangled_components(reqs: DataFrame, base: DataFrame, spec: ChangeSpec, max_rounds: int = 50) -> DataFrame | None:
+def entangled_components(reqs: DataFrame, base: DataFrame, spec: ChangeSpec) -> DataFrame | None:
     """(id, _component) for rows whose updates meet contested key values;
     None for tables without a unique rule."""
     if not spec.unique:
         return None
-    writes = reqs.where((F.col("operacion") == "UPDATE") & F.col("_ok")).select(
+    writes = reqs.where(F.col("operacion") == "UPDATE").select(
         F.col("_target").alias("_id"), _key_struct("new_", spec).alias("_key")
     )
     wanted = writes.select("_key").distinct()
     holders = base.select(F.col(spec.id_col).alias("_id"), _key_struct("", spec).alias("_key"))
     held = holders.join(wanted, "_key", "left_semi")
     touches = writes.unionByName(held).distinct()
-    contested = touches.groupBy("_key").agg(F.count_distinct("_id").alias("_ids")).where(F.col("_ids") > 1)
-    edges = touches.join(contested.select("_key"), "_key").checkpoint()
-    labels = edges.select("_id").distinct().withColumn("_component", F.col("_id"))
-    for _ in range(max_rounds):
-        per_key = edges.join(labels, "_id").groupBy("_key").agg(F.min("_component").alias("_kc"))
-        new = edges.join(per_key, "_key").groupBy("_id").agg(F.min("_kc").alias("_component")).checkpoint()
-        changed = new.join(labels, ["_id", "_component"], "left_anti").limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    contested = touches.groupBy("_key").agg(F.count_distinct("_id").alias("_ids"), F.min("_id").alias("_first")).where(F.col("_ids") > 1)
+    edges = touches.join(contested, "_key").select(F.col("_id").alias("a"), F.col("_first").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("_id"), F.col("component").alias("_component"))
 
 
 _SEQ_SCHEMA = StructType(
@@ -234,6 +228,8 @@ _SEQ_SCHEMA = StructType(
         StructField("change_id", LongType()),
         StructField("_accepted", BooleanType()),
         StructField("_prev_update", LongType()),
+        StructField("_present", BooleanType()),
+        StructField("_taken", BooleanType()),
     ]
 )
 
@@ -254,8 +250,9 @@ def _replay_component(spec_unique: list[str]):
         out = []
         for row in changes.itertuples(index=False):
             rid = int(row.rid)
-            accepted = False
+            accepted = taken = False
             prev = None
+            present = rid in state
             if rid in state:
                 key, prev = state[rid]
                 if row.operacion == "DELETE":
@@ -266,15 +263,15 @@ def _replay_component(spec_unique: list[str]):
                 else:
                     new_key = tuple(getattr(row, f"k_{c}") for c in spec_unique)
                     new_key = tuple(None if pd.isna(v) else v for v in new_key)
-                    others = holders.get(new_key, set()) - {rid}
-                    accepted = bool(row.ok) and not others
+                    taken = bool(holders.get(new_key, set()) - {rid}) and new_key[0] is not None
+                    accepted = bool(row.ok) and not taken
                     if accepted:
                         holders[key].discard(rid)
                         holders.setdefault(new_key, set()).add(rid)
                         state[rid] = (new_key, int(row.change_id))
-            out.append((int(row.change_id), accepted, prev))
-        return pd.DataFrame(out, columns=["change_id", "_accepted", "_prev_update"]).astype(
-            {"change_id": "int64", "_accepted": "bool", "_prev_update": "Int64"}
+            out.append((int(row.change_id), accepted, prev, present, taken))
+        return pd.DataFrame(out, columns=["change_id", "_accepted", "_prev_update", "_present", "_taken"]).astype(
+            {"change_id": "int64", "_accepted": "bool", "_prev_update": "Int64", "_present": "bool", "_taken": "bool"}
         )
 
     return replay
@@ -283,8 +280,9 @@ def _replay_component(spec_unique: list[str]):
 def sequence_changes(
     reqs: DataFrame, base: DataFrame, spec: ChangeSpec
 ) -> DataFrame:
-    """Per request: ``_accepted`` and ``_prev_update`` (the change_id of the
-    last accepted update before it on the same row; NULL = original row)."""
+    """Per request: ``_accepted``, ``_prev_update`` (the change_id of the last
+    accepted update before it on the same row; NULL = original row), whether
+    its row was ``_present`` and whether another row had ``_taken`` its key."""
     exists = base.select(F.col(spec.id_col).alias("_target")).distinct().withColumn("_exists", F.lit(True))
     r = reqs.join(exists, "_target", "left")
     comps = entangled_components(reqs, base, spec)
@@ -306,7 +304,7 @@ def sequence_changes(
     prev = F.last(
         F.when(F.col("_accepted") & (F.col("operacion") == "UPDATE"), F.col("change_id")), ignorenulls=True
     ).over(before)
-    result = seq.select("change_id", "_accepted", prev.alias("_prev_update"))
+    result = seq.select("change_id", "_accepted", prev.alias("_prev_update"), alive.alias("_present"), F.lit(False).alias("_taken"))
 
     if tangled is not None:
         keys = [f"k_{c}" for c in spec.unique]
@@ -376,7 +374,7 @@ def evaluate(
     ]
     return joined.select(
         "change_id", "_target", "operacion", "changed_at", "changed_by",
-        F.col("_accepted").alias("accepted"), "_ok",
+        F.col("_accepted").alias("accepted"), "_present", "_taken", "_rules",
         *[F.col(f"new_{c}") for c in spec.fields], *olds,
     )
 
@@ -429,15 +427,23 @@ def audit_rows(evaluated: DataFrame, spec: ChangeSpec, after_id: int) -> DataFra
     )
 
 
+def refusal(spec: ChangeSpec) -> Column:
+    """Why an evaluated request changes nothing: the rules that it breaks, or
+    that its row doesn't exist; null for an applied one."""
+    rules = F.array_join(_broken(spec), ",")
+    return F.when(~F.col("accepted"), F.when(F.col("_present"), rules).otherwise(F.lit("absent_row")))
+
+
+def _broken(spec: ChangeSpec) -> Column:
+    taken = F.when(F.col("_taken"), F.lit(spec.unique_rule))
+    return F.array_sort(F.array_distinct(F.array_compact(F.concat("_rules", F.array(taken.cast("string"))))))
+
+
 def refused(evaluated: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Requests that change nothing, with a reason."""
-    reason = (
-        F.when(F.col("accepted"), F.lit(None))
-        .when(~F.col("_ok"), F.lit("rule_violation"))
-        .otherwise(F.lit("missing_or_conflicting_row"))
-    )
-    return evaluated.where(~F.col("accepted")).select(
-        "change_id", F.col("_target").alias(spec.id_col), "operacion", reason.alias("reason")
+    """Requests that are refused, with all rules that each one breaks. Requests
+    for rows that don't exist at that moment do nothing and aren't refused."""
+    return evaluated.where(~F.col("accepted") & F.col("_present")).select(
+        "change_id", F.col("_target").alias(spec.id_col), "operacion", _broken(spec).alias("rules")
     )
 
 

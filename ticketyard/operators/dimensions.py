@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import with_dense_ids
 from ticketyard.functions.text import too_wide
 
@@ -126,7 +127,7 @@ def numbered_rows(
     """Dimension rows for the insertable members, numbered after ``after_id``."""
     ok = flagged.where(F.size("reasons") == 0).drop("reasons")
     numbered = with_dense_ids(ok, spec.id_col, after_id, spec.keys)
-    t = F.lit(load_time).cast("timestamp_ntz")
+    t = wall_time(load_time)
     if spec.table == "agentes":
         return numbered.select(
             spec.id_col, "agent_name", "supervisor", "manager", "tenure_bucket",

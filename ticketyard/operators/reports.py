@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.numbers import rounded_ratio, scaled_units
 
 def last_second() -> Column:
@@ -35,12 +36,6 @@ LABELS = ["category_name", "channel_name", "agent_name"]
 MICROS_PER_MINUTE = 60_000_000
 
 
-def _ts(value: dt.date | dt.datetime) -> Column:
-    if not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def in_period(order_time: Column, start: Column, end: Column) -> Column:
     """order time from start through end + 23:59:59, inclusive (NULL never)."""
     return order_time.between(start, end + last_second())
@@ -134,7 +129,7 @@ def summary_report(
 
     The period filter reaches the Parquet scan; tickets are aggregated per
     dimension ids (partial per task), then labelled and merged."""
-    s, e = _ts(start), _ts(end)
+    s, e = wall_time(start), wall_time(end)
     tickets = fact.where(in_period(F.col("order_date_time"), s, e))
     grouped = _summarise(tickets, categorias, canales, agentes, [], derive_response_time)
     return grouped.select(
@@ -155,13 +150,13 @@ def monthly_summary_series(
     Months do not overlap, so each ticket belongs to at most one month: the
     month is a grouping column instead of one job per month."""
     odt = F.col("order_date_time")
-    month = F.date_trunc("month", odt)
+    month = F.trunc(F.to_date(odt), "month")
     # a month's period ends at its last day 23:59:59: later fractions of the
     # final second fall outside every month
-    within_day = odt <= F.date_trunc("day", odt) + last_second()
+    within_day = odt <= F.to_date(odt).cast("timestamp_ntz") + last_second()
     last_end = dt.datetime(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
     tickets = fact.where(
-        (odt >= _ts(first_month)) & (odt < F.lit(last_end).cast("timestamp_ntz")) & within_day
+        (odt >= wall_time(first_month)) & (odt < wall_time(last_end)) & within_day
     ).withColumn("_month", month.cast("timestamp_ntz"))
     grouped = _summarise(tickets, categorias, canales, agentes, ["_month"], False)
     month_end = F.date_sub(F.add_months(F.to_date("_month"), 1), 1)

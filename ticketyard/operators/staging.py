@@ -17,15 +17,3 @@ def normalized(raw: DataFrame) -> DataFrame:
         F.col("row_number"),
         F.col("load_timestamp"),
     )
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots before CPU-heavy row work (parsing,
-    typing) when the scan produced fewer partitions than there are slots.
-    A large input already has more partitions than slots and is returned
-    unchanged, so no shuffle is added at scale."""
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.schemas import STAGING_TEXT_FIELDS
 
 STAGING_EMPTY = -20010
@@ -100,7 +101,7 @@ def load_date_error(ts: Column, now: dt.datetime) -> Column:
     """The first failing load-window rule for a load time: weekend -20001;
     hour below 8 or above 18 -20002 (18:59 passes); before now -20003; more
     than three days after now -20004; NULL when it passes (NULL times pass)."""
-    n = F.lit(now).cast("timestamp_ntz")
+    n = wall_time(now)
     dow = F.dayofweek(ts)  # 1 = Sunday, 7 = Saturday
     return (
         F.when(dow.isin(1, 7), F.lit(WEEKEND))

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import with_dense_ids
 from ticketyard.functions.parse import (
     parse_day_first_timestamp,
@@ -31,7 +32,6 @@ from ticketyard.functions.parse import (
     parse_year_first_date,
 )
 from ticketyard.functions.text import too_wide
-from ticketyard.operators.staging import spread_for_cpu
 from ticketyard.schemas import MODEL_WIDTHS, STAGING_TEXT_FIELDS
 
 TIME_FIELDS = ["order_date_time", "issue_reported_at", "issue_responded"]
@@ -84,7 +84,6 @@ def city_lookup(clientes: DataFrame) -> DataFrame:
 def assess_candidates(cands: DataFrame, clientes: DataFrame) -> DataFrame:
     """Candidates with typed ``t_`` columns, the resolved city id and
     ``reasons`` (an empty array for an insertable row)."""
-    cands = spread_for_cpu(cands)
     id_counts = (
         cands.where(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
@@ -135,7 +134,7 @@ def new_ticket_rows(
         .join(cats, (ok["category"] == cats["_cat"]) & (ok["sub_category"] == cats["_sub"]), "left")
         .join(chans, "channel_name", "left")
     )
-    t = F.lit(load_time).cast("timestamp_ntz")
+    t = wall_time(load_time)
     rows = joined.select(
         "unique_id",
         "id_agente",
@@ -163,7 +162,7 @@ def new_ticket_rows(
 def staging_violations(staging: DataFrame) -> DataFrame:
     """Every staged row (loaded ids included) with at least one typing or
     width violation, with a sorted ``violations`` array."""
-    typed = with_typing(spread_for_cpu(staging))
+    typed = with_typing(staging)
     checks = typing_failures() + [
         F.when(too_wide(c, MODEL_WIDTHS[c]), F.lit(f"too_wide_{c}")) for c in STAGING_TEXT_FIELDS
     ]

@@ -2,15 +2,18 @@
 
 The changed table is written as a new version (never over the files being
 read), the audit rows are appended to ``control_procesos`` and refused
-requests go to a side output with their reason."""
+requests go to a side output with the rules that they break."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.functions.ids import current_max
 from ticketyard.operators import changes as ch
+from ticketyard.sources.tables import read_table
 from ticketyard.warehouse import Warehouse
 
 
@@ -86,13 +89,33 @@ def apply_dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
                 F.col("_target").alias("target_id"),
                 "operacion",
                 F.col("accepted").alias("applied"),
-                F.when(F.col("accepted"), F.lit(None))
-                .when(~F.col("_ok"), F.lit("rule_violation"))
-                .otherwise(F.lit("missing_or_conflicting_row"))
-                .alias("reason"),
+                ch.refusal(spec).alias("reason"),
             )
         )
     out = verdicts[0]
     for v in verdicts[1:]:
         out = out.unionByName(v)
     return out
+
+
+def refused_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that the change jobs refuse, with every rule each one breaks.
+    Each request table is judged alone against the given tables; nothing is
+    written to them."""
+    tables = Warehouse.for_run(spark, folder, "refused-changes")
+    fact, agentes = tables.table("fact_support_tickets"), tables.table("agentes")
+    found = []
+    for name in ("ticket_changes", "ticket_bulk_changes"):
+        requests = ch.ticket_requests(read_table(spark, folder, name))
+        found.append((name, ch.TICKET_CHANGES, ch.evaluate(requests, fact, ch.TICKET_CHANGES, None, agentes)))
+    for spec in ch.DIMENSION_CHANGE_SPECS.values():
+        requests = ch.dimension_requests(tables.table("dimension_changes"), spec)
+        found.append(("dimension_changes", spec, ch.evaluate(requests, tables.table(spec.table), spec, fact, agentes)))
+    reports = [
+        ch.refused(evaluated, spec).select(
+            F.lit(name).alias("request_table"), "change_id", F.lit(spec.audit_name).alias("nombre_tabla"),
+            F.col(spec.id_col).alias("target_id"), "operacion", "rules",
+        )
+        for name, spec, evaluated in found
+    ]
+    return reduce(DataFrame.unionByName, reports)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.functions.ids import current_max
@@ -81,9 +81,15 @@ def load_restart(
     return rerun.audit
 
 
-def _batches(staging: DataFrame) -> list[dt.datetime]:
-    """Distinct load times in ascending order: one value per batch."""
-    return [r[0] for r in staging.select("load_timestamp").distinct().orderBy("load_timestamp").collect()]
+def _batch_key() -> Column:
+    """A batch's load time as digits, whatever the session's time zone."""
+    return F.regexp_replace(F.col("load_timestamp").cast("string"), "[^0-9]", "-")
+
+
+def _batches(staging: DataFrame) -> list[tuple[dt.datetime, str]]:
+    """Distinct load times in ascending order with their keys: one per batch."""
+    times = staging.select("load_timestamp", _batch_key().alias("key")).distinct().orderBy("load_timestamp")
+    return [tuple(r) for r in times.collect()]
 
 
 def replay_batches(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +101,13 @@ def replay_batches(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     spark = wh.spark
     raw = wh.table("support_raw")
     by_batch = f"{wh.scratch('staging_by_batch')}"
-    raw.withColumn("_batch", F.date_format("load_timestamp", "yyyyMMddHHmmssSSSSSS")).write.partitionBy(
+    raw.withColumn("_batch", _batch_key()).write.partitionBy(
         "_batch"
     ).parquet(by_batch)
     fact_before = wh.table("fact_support_tickets").select("id_ticket")
     max_before = current_max(fact_before, "id_ticket")
     stats = []
-    for ts in _batches(raw):
-        key = ts.strftime("%Y%m%d%H%M%S%f")
+    for ts, key in _batches(raw):
         batch = spark.read.parquet(by_batch).where(F.col("_batch") == key).drop("_batch")
         staging = normalized(batch)
         known = staging.join(wh.table("fact_support_tickets").select("unique_id"), "unique_id", "left_semi").count()

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import current_max
 from ticketyard.operators import dimensions as dims
 from ticketyard.operators import tickets as tk
@@ -80,7 +81,7 @@ class AuditWriter:
 
 
 def _quarantine(wh: Warehouse, name: str, rows: DataFrame, load_time: dt.datetime) -> None:
-    out = rows.withColumn("quarantined_at", F.lit(load_time).cast("timestamp_ntz"))
+    out = rows.withColumn("quarantined_at", wall_time(load_time))
     out.write.mode("append").parquet(f"{wh.scratch('quarantine')}/{name}")
 
 

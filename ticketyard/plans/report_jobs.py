@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import current_max, with_dense_ids
 from ticketyard.operators import reports
 from ticketyard.operators.staging import normalized
@@ -32,8 +33,8 @@ def _midnight(value) -> dt.datetime:
 
 
 def same_period(start: dt.datetime, end: dt.datetime):
-    s = F.lit(start).cast("timestamp_ntz")
-    e = F.lit(end).cast("timestamp_ntz")
+    s = wall_time(start)
+    e = wall_time(end)
     return F.coalesce((F.col("fecha_inicio") == s) & (F.col("fecha_fin") == e), F.lit(False))
 
 
@@ -47,7 +48,7 @@ def replace_period(wh: Warehouse, start, end, run_time) -> DataFrame:
     fresh = reports.summary_report(
         wh.table("fact_support_tickets"), wh.table("categorias"), wh.table("canales"),
         wh.table("agentes"), s, e,
-    ).withColumn("fecha_generacion", F.lit(t).cast("timestamp_ntz"))
+    ).withColumn("fecha_generacion", wall_time(t))
     numbered = with_dense_ids(fresh, "id_reporte", current_max(stored, "id_reporte"), reports.LABELS)
     wh.replace("reportes_resumen", keep.unionByName(numbered.select(*stored.columns)))
     return wh.table("reportes_resumen")
@@ -71,8 +72,8 @@ def validated_refresh(wh: Warehouse, start, end, run_time) -> DataFrame:
     s, e = _midnight(start), _midnight(end)
     table = replace_period(wh, s, e, run_time)
     return table.where(same_period(s, e)).agg(F.count(F.lit(1)).alias("stored_rows")).select(
-        F.lit(s).cast("timestamp_ntz").alias("fecha_inicio"),
-        F.lit(e).cast("timestamp_ntz").alias("fecha_fin"),
+        wall_time(s).alias("fecha_inicio"),
+        wall_time(e).alias("fecha_fin"),
         F.col("stored_rows").cast("long"),
     )
 
@@ -93,9 +94,13 @@ def csv_batch_load(wh: Warehouse, lines: DataFrame, load_time, start=REPORT_STAR
         "append"
     ).parquet(wh.scratch("bad_records"))
     accepted = parsed.where(F.size("reasons") == 0).select(
-        *STAGING_TEXT_FIELDS, "row_number", F.lit(t).cast("timestamp_ntz").alias("load_timestamp")
+        *STAGING_TEXT_FIELDS, "row_number", wall_time(t).alias("load_timestamp")
     )
-    wh.append("support_raw", accepted)
+    # A load that failed has left its records in staging: they are staged anew, not twice.
+    record = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (*STAGING_TEXT_FIELDS, "row_number")])
+    waiting = wh.table("support_raw").withColumn("_record", record)
+    others = waiting.join(accepted.select(record.alias("_record")), "_record", "left_anti").drop("_record")
+    wh.replace("support_raw", others.unionByName(accepted))
     staging = normalized(wh.table("support_raw"))
     loading.model_load_run(wh, staging, t)
     wh.truncate("support_raw")

@@ -8,83 +8,38 @@ removed; blanks before a field are dropped; an empty field is NULL. Fields
 1-20 are the staging text fields, field 21 the optional row number, and
 further fields are ignored. No header is skipped.
 
-The field splitter is a vectorised pandas UDF (Arrow batches): splitting with
-quote state is the one step Spark's expressions cannot state exactly,
-because an unclosed quote must be detected rather than silently repaired.
-Everything else (widths, reasons, typing) is built-in expressions."""
+A field that begins with a quote must be enclosed: its closing quote is followed
+by a comma or the end of the record. Otherwise the record has an unclosed quote."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from ticketyard.functions.text import too_wide
-from ticketyard.operators.staging import spread_for_cpu
 from ticketyard.schemas import INGEST_WIDTHS, STAGING_TEXT_FIELDS
 
-SPLIT_SCHEMA = StructType(
-    [StructField("fields", ArrayType(StringType())), StructField("unclosed", BooleanType())]
-)
 BLANKS = " \t"
+QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"[ \t]*+(?=,|\z)'
+PLAIN = r'[ \t]*+(?!")[^,]*+'
+FIELD = f",({QUOTED}|{PLAIN})"
 
 
-def split_record(line: str) -> tuple[list[str | None], bool]:
-    """Split one record into fields; returns (fields, unclosed_quote)."""
-    fields: list[str | None] = []
-    i, n = 0, len(line)
-    while True:
-        while i < n and line[i] in BLANKS:
-            i += 1
-        if i < n and line[i] == '"':
-            i += 1
-            buf = []
-            closed = False
-            while i < n:
-                ch = line[i]
-                if ch == '"':
-                    if i + 1 < n and line[i + 1] == '"':
-                        buf.append('"')
-                        i += 2
-                        continue
-                    closed = True
-                    i += 1
-                    break
-                buf.append(ch)
-                i += 1
-            if not closed:
-                return fields, True
-            # text between the closing quote and the next comma stays with the field
-            j = line.find(",", i)
-            tail = line[i:] if j < 0 else line[i:j]
-            value = "".join(buf) + tail
-            fields.append(value if value != "" else None)
-            if j < 0:
-                return fields, False
-            i = j + 1
-        else:
-            j = line.find(",", i)
-            value = line[i:] if j < 0 else line[i:j]
-            fields.append(value if value != "" else None)
-            if j < 0:
-                return fields, False
-            i = j + 1
-
-
-@pandas_udf(SPLIT_SCHEMA)
-def split_records(lines: pd.Series) -> pd.DataFrame:
-    out_fields, out_unclosed = [], []
-    for line in lines:
-        if line is None:
-            out_fields.append(None)
-            out_unclosed.append(None)
-            continue
-        fields, unclosed = split_record(line)
-        out_fields.append(fields)
-        out_unclosed.append(unclosed)
-    return pd.DataFrame({"fields": out_fields, "unclosed": out_unclosed})
+def split_fields(line: Column) -> Column:
+    """The fields of a record, unquoted; an empty field is null."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+
+    def plain(raw: Column) -> Column:
+        text = F.ltrim(raw, F.lit(BLANKS))
+        inner = F.regexp_replace(text, r'\A"|"[ \t]*\z', "")
+        value = F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+        return F.when(value != "", value)
+
+    return F.transform(found, plain)
+
+
+def has_unclosed_quote(line: Column) -> Column:
+    return ~F.concat(F.lit(","), line).rlike(rf"\A(?:{FIELD})++\z")
 
 
 INTEGER_TEXT = r"^[ \t]*[+-]?\d+[ \t]*$"
@@ -92,12 +47,13 @@ INTEGER_TEXT = r"^[ \t]*[+-]?\d+[ \t]*$"
 
 def parsed_records(lines: DataFrame) -> DataFrame:
     """Non-blank records with their fields, row number and reject reasons."""
-    records = spread_for_cpu(lines.where(F.trim(F.col("line"), F.lit(BLANKS)) != ""))
-    split = records.withColumn("_p", split_records(F.col("line")))
-    fields = [F.get(F.col("_p.fields"), i).alias(name) for i, name in enumerate(STAGING_TEXT_FIELDS)]
-    raw_rn = F.get(F.col("_p.fields"), 20)
+    records = lines.where(F.trim(F.col("line"), F.lit(BLANKS)) != "")
+    # As rows of an inner table the fields are split once, not once for each use.
+    split = records.select("*", F.inline(F.array(F.struct(split_fields(F.col("line")).alias("_fields"), has_unclosed_quote(F.col("line")).alias("_unclosed")))))
+    fields = [F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(STAGING_TEXT_FIELDS)]
+    raw_rn = F.get(F.col("_fields"), 20)
     cols = split.select(
-        "file_name", "line_no", "line", F.col("_p.unclosed").alias("_unclosed"), *fields,
+        "file_name", "line_no", "line", "_unclosed", *fields,
         raw_rn.alias("_raw_row_number"),
     )
     width_checks = [

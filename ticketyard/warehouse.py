@@ -9,9 +9,9 @@ and nothing is deleted. A version counts once Spark's commit has written its
 
 A warehouse may start from a folder of read-only ``<name>.parquet`` tables
 (``seed``): until a table is first written, reads go to the seed. The first
-append creates a version that holds only the new rows plus a ``_seed``
-marker file, meaning "the seed rows, then these": appends never copy the
-seed. A replacement writes a full version without the marker.
+append creates a version that holds only the new rows and, before it, a marker
+``seeded-<n>`` beside it, meaning "the seed rows, then these": appends never
+copy the seed. A replacement writes a full version without the marker.
 """
 
 from __future__ import annotations
@@ -75,8 +75,11 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         return self._current(name) is not None or self.seed is not None
 
+    def _seed_marker(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/seeded-{version}"
+
     def _has_seed_marker(self, name: str, version: int) -> bool:
-        p, fs = self._fs_path(f"{self._version_path(name, version)}/_seed")
+        p, fs = self._fs_path(self._seed_marker(name, version))
         return bool(fs.exists(p))
 
     def table(self, name: str) -> DataFrame:
@@ -120,10 +123,10 @@ class Warehouse:
             # a version over the seed: the new rows and a marker, no copy
             _, highest = self._list_versions(name)
             version = highest + 1
-            path = self._version_path(name, version)
-            rows.write.mode("errorifexists").parquet(path)
-            marker, fs = self._fs_path(f"{path}/_seed")
-            fs.create(marker, False).close()
+            # marker first: rows that count without it would hide the seed
+            marker, fs = self._fs_path(self._seed_marker(name, version))
+            fs.create(marker, True).close()
+            rows.write.mode("errorifexists").parquet(self._version_path(name, version))
             self._versions[name] = version
             return
         if version is None:
