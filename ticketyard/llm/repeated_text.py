@@ -73,9 +73,10 @@ def maximal_repeats(data: np.ndarray, length: int) -> Iterator[tuple[int, list[i
     """(common length, occurrences) of each maximal repeat of at least `length`
     bytes in texts that are joined and ended by GAP."""
     words = np.zeros(len(data), dtype=np.uint64)
-    for k in range(8):
+    depth = min(8, length)
+    for k in range(depth):
         words |= _shifted(data, k).astype(np.uint64) << np.uint64(56 - 8 * k)
-    ranks, depth = _ranks(words), 8
+    ranks = _ranks(words)
     while depth < length:
         step = min(depth, length - depth)
         ranks = _ranks(ranks << np.uint64(32) | _shifted(ranks, step))
