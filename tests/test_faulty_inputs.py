@@ -12,6 +12,8 @@ from ticketyard.functions.text import day_month_year_time
 from ticketyard.functions.times import wall_time
 from ticketyard.operators import changes
 from ticketyard.operators.audit import audit_field_changes
+from ticketyard.operators.quality import UNIQUE_KEYS, check_unique
+from ticketyard.schemas import TABLES
 from ticketyard.sources.export_files import csv_ingest, csv_rejects
 
 TICKETS = "id_ticket long, unique_id string, id_agente long, csat_score int, item_price decimal(10,2)"
@@ -79,3 +81,9 @@ def test_wall_times_ignore_time_zones(spark):
 
 def test_times_in_dates_compare_as_given(spark):
     assert spark.range(1).where(wall_time(AT) == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).count() == 1
+
+
+def test_repeated_pairs_without_values_count(spark):
+    tables = {name: spark.createDataFrame([], TABLES[name]) for name in UNIQUE_KEYS}
+    tables["categorias"] = spark.createDataFrame([(1, None, None, None), (2, None, None, None), (3, "a", None, None)], TABLES["categorias"])
+    assert [tuple(r) for r in check_unique(tables).collect()] == [("categorias", "category,sub_category", "|", 2)]

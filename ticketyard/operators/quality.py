@@ -87,7 +87,6 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
                 grouped = t.groupBy(a, b).agg(F.count(F.lit(1)).alias("copies"))
                 value = F.concat_ws("|", F.coalesce(F.col(a), F.lit("")), F.coalesce(F.col(b), F.lit("")))
                 key_name = ",".join(key)
-                grouped = grouped.where(F.col(a).isNotNull() | F.col(b).isNotNull())
             else:
                 grouped = t.where(F.col(key).isNotNull()).groupBy(key).agg(
                     F.count(F.lit(1)).alias("copies")

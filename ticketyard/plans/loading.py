@@ -108,6 +108,10 @@ def load_dimension(
     flagged = dims.flagged_members(staging, dim, spec).checkpoint()
     rejected = flagged.where(F.size("reasons") > 0)
     _fail_if_rejected(rejected, spec.table, on_error)
+    if spec.table == "agentes":
+        # the load keeps one attribute set per new agent; users see the others here
+        conflicts = dims.agent_attribute_conflicts(staging, dim).withColumn("loaded_at", wall_time(load_time))
+        conflicts.write.mode("append").parquet(wh.scratch("agent_conflicts"))
     rows = dims.numbered_rows(flagged, spec, load_time, after)
     wh.append(spec.table, rows)
     inserted = flagged.where(F.size("reasons") == 0).count()

@@ -35,10 +35,9 @@ class FileLoader:
 
     def _known_arrivals(self) -> dict[str, dt.datetime]:
         spark = self.wh.spark
-        try:
-            rows = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
-        except Exception:  # no manifest yet
+        if not self.wh.has_folder(self.manifest):
             return {}
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
         return {r.file_name: r.arrived_at for r in rows}
 
     def _arrival(self, name: str, known: dict[str, dt.datetime]) -> dt.datetime:

@@ -139,6 +139,10 @@ class Warehouse:
         schema = TABLES[name]
         self.replace(name, self.spark.createDataFrame([], schema))
 
+    def has_folder(self, path: str) -> bool:
+        p, fs = self._fs_path(path)
+        return bool(fs.exists(p))
+
     def scratch(self, label: str) -> str:
         """A folder inside the warehouse for side outputs of a job."""
         return f"{self.root}/_{label}"
