@@ -79,7 +79,7 @@ def collisions(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
 
 
 def _compare(cosine: float, reach: float):
-    # Half of the lines' windows hold a pair at the limit with certainty enough: five standard errors below the mean.
+    # A pair at the limit shares 68.3 % of its windows on average; five standard errors fewer are allowed.
     least = int(LINES * 0.683 - 5 * (LINES * 0.683 * 0.317) ** 0.5)
 
     def run(table: pa.Table) -> pa.Table:
