@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ticketyard.operators.audit import OPERATIONS
-from ticketyard.operators.reports import last_second
+from ticketyard.operators.reports import labelled, last_second
 
 # Mandatory columns per table; the first is the table's id.
 MANDATORY = {
@@ -184,38 +185,45 @@ def stored_periods(reports: DataFrame) -> DataFrame:
     )
 
 
-def period_days(periods: DataFrame) -> DataFrame:
-    """Periods expanded to the calendar days they cover, for an equi-join on
-    the order day instead of a range join."""
-    first = F.to_date("fecha_inicio")
-    last = F.to_date(F.col("fecha_fin") + last_second())
-    return periods.withColumn("_day", F.explode(F.sequence(first, last)))
+def _segments(periods: DataFrame) -> DataFrame:
+    """(period, _segment): the stretches of time that make up each period. The
+    bounds of all periods cut the time line, and a segment is named by its
+    start, so no segment lies in a period only in part."""
+    end = F.col("fecha_fin") + last_second() + F.expr("interval '0.000001' second")
+    whole = periods.withColumn("_end", end)
+    cuts = whole.select(F.explode(F.array("fecha_inicio", "_end")).alias("_segment")).distinct().withColumn("_day", F.to_date("_segment"))
+    days = whole.withColumn("_day", F.explode(F.sequence(F.to_date("fecha_inicio"), F.to_date("_end"))))
+    inside = (F.col("_segment") >= F.col("fecha_inicio")) & (F.col("_segment") < F.col("_end"))
+    return days.join(cuts, "_day").where(inside).drop("_day", "_end")
+
+
+def _ticket_segments(fact: DataFrame, segments: DataFrame) -> DataFrame:
+    """Tickets with the ``_segment`` of their order time; those outside all
+    periods are left out.
+
+    Each calendar day lists the segments that touch it. Periods start at
+    midnight, so a day has few, and the calendar bounds what is broadcast."""
+    end = F.col("fecha_fin") + last_second() + F.expr("interval '0.000001' second")
+    cuts = segments.select(F.explode(F.array("_segment", end)).alias("_cut")).groupBy(F.to_date("_cut").alias("_day")).agg(F.collect_set("_cut").alias("_cuts"))
+    calendar = cuts.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).select(F.explode(F.sequence("first", "last")).alias("_day"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.array(F.max(F.array_max("_cuts")).over(before))
+    days = calendar.join(cuts, "_day", "left").select("_day", F.array_compact(F.concat(running, F.coalesce("_cuts", F.array().cast("array<timestamp_ntz>")))).alias("_cuts"))
+    placed = fact.withColumn("_day", F.to_date("order_date_time")).join(F.broadcast(days), "_day")
+    latest = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("order_date_time")))
+    return placed.withColumn("_segment", latest).where(F.col("_segment").isNotNull())
 
 
 def stale_report_periods(reports: DataFrame, fact: DataFrame) -> DataFrame:
     """Stored periods with tickets loaded after the period was generated
     whose order time lies in the period.
 
-    The fact is first reduced to counts per (order time, load time); the
-    periods are expanded to days and joined on the order day, so each
-    ticket is matched only with the periods that cover its day."""
-    periods = stored_periods(reports)
-    counts = (
-        fact.where(F.col("order_date_time").isNotNull())
-        .groupBy("order_date_time", "fecha_creacion")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_day", F.to_date("order_date_time"))
-    )
-    joined = period_days(periods).join(counts, "_day")
-    late = joined.where(
-        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + last_second())
-        & (F.col("fecha_creacion") > F.col("generated_at"))
-    )
-    return (
-        late.groupBy("fecha_inicio", "fecha_fin", "generated_at")
-        .agg(F.sum("_n").cast("long").alias("late_tickets"))
-        .where(F.col("late_tickets") > 0)
-    )
+    Tickets are counted per (segment of time, load time) before they meet the
+    periods."""
+    segments = _segments(stored_periods(reports))
+    counts = _ticket_segments(fact.select("order_date_time", "fecha_creacion"), segments).groupBy("_segment", "fecha_creacion").agg(F.count(F.lit(1)).alias("_n"))
+    late = segments.join(counts, "_segment").where(F.col("fecha_creacion") > F.col("generated_at"))
+    return late.groupBy("fecha_inicio", "fecha_fin", "generated_at").agg(F.sum("_n").cast("long").alias("late_tickets"))
 
 
 def stored_report_diff(
@@ -229,21 +237,13 @@ def stored_report_diff(
     per (period, category, channel, agent) with NULL equal to NULL; one row
     where they differ.
 
-    All periods are recomputed in one job: tickets are reduced to counts per
-    (order time, dimension ids), matched to the periods covering their day,
-    labelled and summed."""
-    from ticketyard.operators.reports import labelled
-
-    periods = stored_periods(reports).select("fecha_inicio", "fecha_fin")
-    counts = (
-        fact.where(F.col("order_date_time").isNotNull())
-        .groupBy("order_date_time", "id_categoria", "id_canal", "id_agente")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_day", F.to_date("order_date_time"))
-    )
-    matched = period_days(periods).join(counts, "_day").where(
-        F.col("order_date_time").between(F.col("fecha_inicio"), F.col("fecha_fin") + last_second())
-    )
+    All periods are recomputed in one job: tickets are counted per (segment of
+    time, dimension ids), the counts are summed for each period, and labels
+    are joined last."""
+    ids = ["id_categoria", "id_canal", "id_agente"]
+    segments = _segments(stored_periods(reports).select("fecha_inicio", "fecha_fin"))
+    counts = _ticket_segments(fact.select("order_date_time", *ids), segments).groupBy("_segment", *ids).agg(F.count(F.lit(1)).alias("_n"))
+    matched = segments.join(counts, "_segment").groupBy("fecha_inicio", "fecha_fin", *ids).agg(F.sum("_n").alias("_n"))
     keys = ["fecha_inicio", "fecha_fin", "category_name", "channel_name", "agent_name"]
     current = (
         labelled(matched, categorias, canales, agentes)

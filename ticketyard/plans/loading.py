@@ -81,8 +81,7 @@ class AuditWriter:
 
 
 def _quarantine(wh: Warehouse, name: str, rows: DataFrame, load_time: dt.datetime) -> None:
-    out = rows.withColumn("quarantined_at", wall_time(load_time))
-    out.write.mode("append").parquet(f"{wh.scratch('quarantine')}/{name}")
+    wh.append_once(f"quarantine/{name}", rows.withColumn("quarantined_at", wall_time(load_time)))
 
 
 def _fail_if_rejected(rejected: DataFrame, what: str, on_error: str) -> None:
@@ -111,7 +110,7 @@ def load_dimension(
     if spec.table == "agentes":
         # the load keeps one attribute set per new agent; users see the others here
         conflicts = dims.agent_attribute_conflicts(staging, dim).withColumn("loaded_at", wall_time(load_time))
-        conflicts.write.mode("append").parquet(wh.scratch("agent_conflicts"))
+        wh.append_once("agent_conflicts", conflicts)
     rows = dims.numbered_rows(flagged, spec, load_time, after)
     wh.append(spec.table, rows)
     inserted = flagged.where(F.size("reasons") == 0).count()

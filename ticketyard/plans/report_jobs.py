@@ -90,9 +90,7 @@ def csv_batch_load(wh: Warehouse, lines: DataFrame, load_time, start=REPORT_STAR
     load and refresh the stored period. Returns the period's stored rows."""
     t = as_timestamp(load_time)
     parsed = parsed_records(lines).checkpoint()
-    parsed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons").write.mode(
-        "append"
-    ).parquet(wh.scratch("bad_records"))
+    wh.append_once("bad_records", parsed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons"))
     accepted = parsed.where(F.size("reasons") == 0).select(
         *STAGING_TEXT_FIELDS, "row_number", wall_time(t).alias("load_timestamp")
     )

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketyard.functions.times import wall_time
 from ticketyard.operators.staging import normalized
 from ticketyard.plans import loading
 from ticketyard.schemas import EXPORT_LINES, STAGING_TEXT_FIELDS
@@ -33,40 +34,33 @@ class FileLoader:
         self.clock = clock or dt.datetime.now
         self.manifest = wh.scratch("ingest_manifest")
 
-    def _known_arrivals(self) -> dict[str, dt.datetime]:
-        spark = self.wh.spark
-        if not self.wh.has_folder(self.manifest):
-            return {}
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
-        return {r.file_name: r.arrived_at for r in rows}
-
-    def _arrival(self, name: str, known: dict[str, dt.datetime]) -> dt.datetime:
-        if name in known:
-            return known[name]
+    def arrival(self, name: str) -> dt.datetime:
+        """The arrival time of a file: the one written before, or now. Times
+        increase from file to file, so each names one load."""
+        spark, latest = self.wh.spark, None
+        if self.wh.has_folder(self.manifest):
+            own = F.max(F.when(F.col("file_name") == name, F.col("arrived_at")))
+            known, latest = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).agg(own, F.max("arrived_at")).first()
+            if known is not None:
+                return known
         t = self.clock().replace(tzinfo=None)
-        latest = max(known.values(), default=None)
         if latest is not None and t <= latest:
             t = latest + dt.timedelta(microseconds=1)
-        self.wh.spark.createDataFrame([(name, t)], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
-        known[name] = t
+        spark.createDataFrame([(name, t)], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
         return t
 
-    def load_file(self, lines: DataFrame, name: str, arrived: dt.datetime) -> None:
+    def load_file(self, lines: DataFrame, arrived: dt.datetime) -> None:
         parsed = parsed_records(lines).checkpoint()
-        parsed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons").write.mode(
-            "append"
-        ).parquet(self.wh.scratch("bad_records"))
+        self.wh.append_once("bad_records", parsed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons"))
         staged = parsed.where(F.size("reasons") == 0).select(
-            *STAGING_TEXT_FIELDS, "row_number", F.lit(arrived).cast("timestamp_ntz").alias("load_timestamp")
+            *STAGING_TEXT_FIELDS, "row_number", wall_time(arrived).alias("load_timestamp")
         )
         loading.model_load_run(self.wh, normalized(staged), arrived)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         names = sorted(r[0] for r in batch.select("file_name").distinct().collect())
-        known = self._known_arrivals()
         for name in names:
-            arrived = self._arrival(name, known)
-            self.load_file(batch.where(F.col("file_name") == name), name, arrived)
+            self.load_file(batch.where(F.col("file_name") == name), self.arrival(name))
 
 
 def start_export_ingest(

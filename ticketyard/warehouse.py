@@ -146,3 +146,11 @@ class Warehouse:
     def scratch(self, label: str) -> str:
         """A folder inside the warehouse for side outputs of a job."""
         return f"{self.root}/_{label}"
+
+    def append_once(self, label: str, rows: DataFrame) -> None:
+        """Add rows to a side output, without those that a stopped run of the
+        same job has already written there."""
+        path = self.scratch(label)
+        if self.has_folder(path):
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(path))
+        rows.write.mode("append").parquet(path)
