@@ -7,7 +7,7 @@ scan plus, for keys, one partial aggregation; nothing is collected."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -185,31 +185,37 @@ def stored_periods(reports: DataFrame) -> DataFrame:
     )
 
 
+def _cuts(periods: DataFrame) -> DataFrame:
+    """(_segment, _day): the bounds of all periods, which cut the time line into
+    segments. A segment is named by its start."""
+    return periods.select(F.explode(F.array("fecha_inicio", _period_end())).alias("_segment")).distinct().withColumn("_day", F.to_date("_segment"))
+
+
+def _period_end() -> Column:
+    return F.col("fecha_fin") + last_second() + F.expr("interval '0.000001' second")
+
+
 def _segments(periods: DataFrame) -> DataFrame:
-    """(period, _segment): the stretches of time that make up each period. The
-    bounds of all periods cut the time line, and a segment is named by its
-    start, so no segment lies in a period only in part."""
-    end = F.col("fecha_fin") + last_second() + F.expr("interval '0.000001' second")
-    whole = periods.withColumn("_end", end)
-    cuts = whole.select(F.explode(F.array("fecha_inicio", "_end")).alias("_segment")).distinct().withColumn("_day", F.to_date("_segment"))
-    days = whole.withColumn("_day", F.explode(F.sequence(F.to_date("fecha_inicio"), F.to_date("_end"))))
-    inside = (F.col("_segment") >= F.col("fecha_inicio")) & (F.col("_segment") < F.col("_end"))
-    return days.join(cuts, "_day").where(inside).drop("_day", "_end")
+    """Each period with the ``_segment`` values that make it up; no segment lies
+    in a period only in part."""
+    days = periods.withColumn("_day", F.explode(F.sequence(F.to_date("fecha_inicio"), F.to_date(_period_end()))))
+    return days.join(_cuts(periods), "_day").where((F.col("_segment") >= F.col("fecha_inicio")) & (F.col("_segment") < _period_end())).drop("_day")
 
 
-def _ticket_segments(fact: DataFrame, segments: DataFrame) -> DataFrame:
-    """Tickets with the ``_segment`` of their order time; those outside all
-    periods are left out.
+def _ticket_segments(fact: DataFrame, periods: DataFrame) -> DataFrame:
+    """Tickets with the ``_segment`` of their order time; those before all
+    periods or after the day the last one ends are left out.
 
     Each calendar day lists the segments that touch it. Periods start at
     midnight, so a day has few, and the calendar bounds what is broadcast."""
-    end = F.col("fecha_fin") + last_second() + F.expr("interval '0.000001' second")
-    cuts = segments.select(F.explode(F.array("_segment", end)).alias("_cut")).groupBy(F.to_date("_cut").alias("_day")).agg(F.collect_set("_cut").alias("_cuts"))
-    calendar = cuts.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).select(F.explode(F.sequence("first", "last")).alias("_day"))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    running = F.array(F.max(F.array_max("_cuts")).over(before))
-    days = calendar.join(cuts, "_day", "left").select("_day", F.array_compact(F.concat(running, F.coalesce("_cuts", F.array().cast("array<timestamp_ntz>")))).alias("_cuts"))
-    placed = fact.withColumn("_day", F.to_date("order_date_time")).join(F.broadcast(days), "_day")
+    cuts = _cuts(periods).groupBy("_day").agg(F.collect_list("_segment").alias("_cuts"))
+    ordered = Window.orderBy("_day")
+    running = F.max(F.array_max("_cuts")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.coalesce(F.date_sub(F.lead("_day").over(ordered), 1), F.col("_day"))
+    runs = cuts.select("_day", "_cuts", running.alias("_before"), F.sequence("_day", following).alias("_days"))
+    # Days without a bound of their own lie in the segment that the day before ends with.
+    days = runs.select(F.explode("_days").alias("_on"), F.array_compact(F.array_append("_cuts", F.col("_before"))).alias("_cuts"))
+    placed = fact.join(F.broadcast(days), F.to_date("order_date_time") == F.col("_on"))
     latest = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("order_date_time")))
     return placed.withColumn("_segment", latest).where(F.col("_segment").isNotNull())
 
@@ -220,9 +226,9 @@ def stale_report_periods(reports: DataFrame, fact: DataFrame) -> DataFrame:
 
     Tickets are counted per (segment of time, load time) before they meet the
     periods."""
-    segments = _segments(stored_periods(reports))
-    counts = _ticket_segments(fact.select("order_date_time", "fecha_creacion"), segments).groupBy("_segment", "fecha_creacion").agg(F.count(F.lit(1)).alias("_n"))
-    late = segments.join(counts, "_segment").where(F.col("fecha_creacion") > F.col("generated_at"))
+    periods = stored_periods(reports)
+    counts = _ticket_segments(fact.select("order_date_time", "fecha_creacion"), periods).groupBy("_segment", "fecha_creacion").agg(F.count(F.lit(1)).alias("_n"))
+    late = _segments(periods).join(counts, "_segment").where(F.col("fecha_creacion") > F.col("generated_at"))
     return late.groupBy("fecha_inicio", "fecha_fin", "generated_at").agg(F.sum("_n").cast("long").alias("late_tickets"))
 
 
@@ -241,9 +247,9 @@ def stored_report_diff(
     time, dimension ids), the counts are summed for each period, and labels
     are joined last."""
     ids = ["id_categoria", "id_canal", "id_agente"]
-    segments = _segments(stored_periods(reports).select("fecha_inicio", "fecha_fin"))
-    counts = _ticket_segments(fact.select("order_date_time", *ids), segments).groupBy("_segment", *ids).agg(F.count(F.lit(1)).alias("_n"))
-    matched = segments.join(counts, "_segment").groupBy("fecha_inicio", "fecha_fin", *ids).agg(F.sum("_n").alias("_n"))
+    periods = stored_periods(reports).select("fecha_inicio", "fecha_fin")
+    counts = _ticket_segments(fact.select("order_date_time", *ids), periods).groupBy("_segment", *ids).agg(F.count(F.lit(1)).alias("_n"))
+    matched = _segments(periods).join(counts, "_segment").groupBy("fecha_inicio", "fecha_fin", *ids).agg(F.sum("_n").alias("_n"))
     keys = ["fecha_inicio", "fecha_fin", "category_name", "channel_name", "agent_name"]
     current = (
         labelled(matched, categorias, canales, agentes)
