@@ -43,6 +43,30 @@ def test_pages_keep_the_article_alone(spark):
     assert found == expected | {7: "", 8: "plain text", 9: "short"}
 
 
+def test_pages_keep_text_around_a_nested_container(spark):
+    """Most pages have all their text in div.body, and one has more outside it."""
+    page = '<body><div class="post">{}<div class="body"><p>{}</p></div></div></body>'
+    rows = [(i, f"http://host/{i}", page.format("", f"{i} " + "inner " * 80)) for i in range(5)]
+    rows.append((9, "http://host/9", page.format("<p>" + "outer " * 150 + "</p>", "inner " * 83)))
+    found = dict(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert found[9] == ("outer " * 150).strip() + "\n" + ("inner " * 83).strip()
+    assert found[1] == "1 " + ("inner " * 80).strip()
+
+
+@pytest.mark.parametrize("pages", [1, 4])
+def test_pages_keep_unequal_sibling_blocks(spark, pages):
+    page = (
+        '<body><div class="top">The Site | Daily</div><div class="post"><div class="intro"><p>{0} {1}</p></div><div class="body"><p>{0} {2}</p></div></div>'
+        '<div class="links"><a href="/">Elsewhere</a></div><div class="bottom">All rights reserved.</div></body>'
+    )
+    intro, body = ("intro " * 50).strip(), ("body " * 140).strip()
+    rows = [(i, f"http://host/{i}", page.format(i, intro, body)) for i in range(pages)]
+    found = dict(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    for i in range(pages):
+        assert f"{i} {intro}\n{i} {body}" in found[i]
+        assert pages == 1 or found[i] == f"{i} {intro}\n{i} {body}"
+
+
 @pytest.fixture(scope="module")
 def vectors() -> list[tuple[int | None, list[float | None] | None]]:
     rng = np.random.default_rng(4)

@@ -1,17 +1,21 @@
 """Main text of web pages, by container paths that the pages of a host agree on.
 
-Every page scores its containers by the text they hold outside links. The best
-one votes for its path of tags and classes (without numbers), Spark counts the
-votes of each host, and all pages are extracted again with the winning path. A
-page that doesn't have that path, or has little text there, keeps its own best.
+Every page scores its containers by the text they hold outside links. Other
+containers with such text widen the best one to the part around them all, unless
+they say the same on pages of the host whose best containers differ. That part
+votes for its path of tags and classes (without numbers), Spark counts the votes
+of each host, and all pages are extracted again with the winning path. A page
+that has text of its own elsewhere keeps its own part.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -101,50 +105,81 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         yield path, text, linked
 
 
-def _own_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
-    """The container with the most text; half of it counts for the one around.
-    An article or main part around the best container takes its place."""
+def _outline(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[tuple[str, ...], dict[tuple[str, ...], int]]:
+    """The container with the most text, where half of it counts for the one
+    around, and a checksum of each other container with more text outside links
+    than in them. An article or main part around the best container takes its
+    place and stands alone."""
     scores: dict[tuple[str, ...], float] = defaultdict(float)
+    outside: dict[tuple[str, ...], int] = defaultdict(int)
     for path, text, linked in found:
         size = max(len(text) - linked, 0)
         scores[path] += size
+        outside[path] += size - linked
         if path:
             scores[path[:-1]] += size / 2
     best = max(scores, key=lambda p: (scores[p], -len(p), p), default=())
     for name in ARTICLES:
         for depth, step in enumerate(best):
             if step.split(".")[0] == name:
-                return best[: depth + 1]
-    return best
+                return best[: depth + 1], {}
+    others = {path: 0 for path, size in outside.items() if size > 0 and path[: len(best)] != best}
+    for path, text, _ in found:
+        if path in others:
+            others[path] = zlib.crc32(text.encode("utf-8", "replace"), others[path])
+    return best, others
+
+
+def _own_path(best: tuple[str, ...], others: Collection[tuple[str, ...]], fixed: Collection[str]) -> tuple[str, ...]:
+    """The part around the best container and all others whose text isn't fixed."""
+    return tuple(commonprefix([best, *(p for p in others if ">".join(p) not in fixed)]))
 
 
 def _within(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[str]:
     return [text for own, text, _ in found if own[: len(path)] == path]
 
 
-def main_text(page: str, agreed: str | None) -> str:
-    """The blocks of a page in the agreed container, one per line."""
+def main_text(page: str, agreed: str | None, fixed: Collection[str] = ()) -> str:
+    """The blocks of a page in the agreed container, one per line, or those of its
+    own part if that reaches beyond. `fixed` has the paths whose text is the same
+    all over the host."""
     found = list(blocks(page))
-    own = _within(found, _own_path(found))
+    path = _own_path(*_outline(found), fixed)
     if agreed is not None:
-        common = _within(found, tuple(agreed.split(">")) if agreed else ())
-        if 3 * sum(map(len, common)) >= sum(map(len, own)):
-            own = common
-    return "\n".join(own)
+        common = tuple(agreed.split(">")) if agreed else ()
+        if path[: len(common)] == common:
+            path = common
+    return "\n".join(_within(found, path))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hosts, paths, sums, others = [], [], [], []
+        for host, page in zip(batch["host"], batch["html"]):
+            if found := list(blocks(page.as_py() or "")):
+                best, beside = _outline(found)
+                hosts.append(host.as_py())
+                paths.append(">".join(best))
+                sums.append(zlib.crc32("\n".join(_within(found, best)).encode("utf-8", "replace")))
+                others.append([{"path": ">".join(p), "sum": n} for p, n in beside.items()])
+        kind = pa.list_(pa.struct([("path", pa.string()), ("sum", pa.int64())]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums, pa.int64()), pa.array(others, kind)], ["host", "best", "best_sum", "others"]
+        )
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = []
-        for page in batch["html"]:
-            found = list(blocks(page.as_py() or ""))
-            paths.append(">".join(_own_path(found)) if found else None)
+        for best, others, fixed in zip(batch["best"].to_pylist(), batch["others"].to_pylist(), batch["fixed"].to_pylist()):
+            split = [tuple(p.split(">")) if p else () for p in (best, *(o["path"] for o in others))]
+            paths.append(">".join(_own_path(split[0], split[1:], set(fixed or ()))))
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py() or "", path.as_py()) for page, path in zip(batch["html"], batch["path"])]
+        texts = [main_text(page.as_py() or "", path.as_py(), set(fixed.as_py() or ())) for page, path, fixed in zip(batch["html"], batch["path"], batch["fixed"])]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -155,10 +190,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space in a block becomes one space,
     and blocks follow in page order, each on a line. A null or empty page has
     empty text. Pages without a host vote together; repeated rows vote each.
+    On pages without an article or main element, unmarked text around the best
+    container stays out only if it is mostly links or the same all over the host.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    votes = named.select("host", "html").mapInArrow(_vote, "host string, path string").where("path is not null")
+    outlines = stored(
+        named.select("host", "html").mapInArrow(_outlines, "host string, best string, best_sum long, others array<struct<path: string, sum: long>>"), "outlines"
+    )
+    seen = outlines.select("host", "best_sum", F.inline("others")).groupBy("host", "path")
+    same = seen.agg((F.min("sum") == F.max("sum")).alias("same"), (F.min("best_sum") < F.max("best_sum")).alias("told")).where("same and told")
+    fixed = stored(same.groupBy("host").agg(F.collect_list("path").alias("fixed")), "fixed")
+    votes = outlines.join(fixed, "host", "left").select("host", "best", "others", "fixed").mapInArrow(_vote, "host string, path string")
     counts = votes.groupBy("host", "path").agg(F.count("*").alias("n"))
-    agreed = stored(counts.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path")), "paths")
-    return named.join(agreed, "host", "left").select("page_id", "url", "html", "path").mapInArrow(_extract, "page_id long, url string, text string")
+    winners = counts.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path"))
+    agreed = stored(winners.join(fixed, "host", "left"), "paths")
+    return named.join(agreed, "host", "left").select("page_id", "url", "html", "path", "fixed").mapInArrow(_extract, "page_id long, url string, text string")
