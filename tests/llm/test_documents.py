@@ -125,6 +125,16 @@ def test_packed_pieces_rebuild_every_document(documents, rows, tokenizers_folder
             assert (own["length"].iloc[1:] == 64).all()
 
 
+def test_packing_covers_every_length_of_many_short_documents():
+    """Long sequences of short pieces need hundreds of configurations."""
+    counts = np.zeros(2049)
+    counts[1:400] = 3
+    covered = np.zeros(2049)
+    for held, amount in packing.configurations(counts).items():
+        np.add.at(covered, list(held), amount)
+    assert np.allclose(covered, counts, atol=1e-6)
+
+
 def test_packing_an_empty_table(documents, tokenizers_folder):
     assert packing.pack_documents(documents.limit(0), os.path.join(tokenizers_folder, "byte_bpe_50k.json")).count() == 0
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ticketyard.llm.bpe import byte_bpe
 from ticketyard.sources.intermediate import stored
 
-ROUNDS = 250
 TAIL = 50_000
 
 
@@ -69,15 +68,16 @@ def _best_values(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def configurations(counts: np.ndarray) -> dict[tuple[int, ...], float]:
-    """A fractional cover of the histogram (counts[length]) by configurations."""
+    """A fractional cover of the whole histogram (counts[length]) by configurations.
+
+    Each step covers the rest of a length or an eighth of its pieces at least,
+    so the number of steps depends on the number of lengths alone.
+    """
     size = len(counts) - 1
     lengths = np.flatnonzero(counts)
     cover, weights = np.zeros(size + 1), np.zeros(size + 1)
     found: dict[tuple[int, ...], float] = {}
-    for _ in range(ROUNDS):
-        short = counts[lengths] - cover[lengths]
-        if (short <= 0).all():
-            break
+    while ((short := counts[lengths] - cover[lengths]) > 0).any():
         done = cover[lengths] / counts[lengths]
         weights[lengths] = np.exp(-8 * (done - done.min())) * lengths
         prices = np.full(size + 1, -np.inf)
@@ -100,6 +100,8 @@ def configurations(counts: np.ndarray) -> dict[tuple[int, ...], float]:
                 continue
             amount = min(amount, max(float(np.min(counts[kinds] / uses)) / 8, 1.0))
             cover[kinds] += amount * uses
+            # What floating-point sums leave of a length is no piece.
+            cover[kinds] = np.where(counts[kinds] - cover[kinds] < 1e-9 * counts[kinds], counts[kinds], cover[kinds])
             key = tuple(sorted(chosen, reverse=True))
             found[key] = found.get(key, 0.0) + amount
     return found
@@ -162,7 +164,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
 
     Sequences hold at most `size` tokens without gaps. Equal pieces and null
     ids are placed like any others; an empty table stays empty. The driver only
-    sees the histogram and the plan made of it, both bounded by `size`.
+    sees the histogram and the plan made of it, bounded by `size` and TAIL.
     """
     spark = pieces.sparkSession
     numbered = stored(pieces.withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()), "pieces")
