@@ -43,6 +43,17 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_near_duplicates_at_the_threshold_share_a_band():
+    """Sketches of sets with exactly 80 % in common, by how often registers agree."""
+    rng = np.random.default_rng(3)
+    agree = []
+    for _ in range(200):
+        values = rng.integers(0, 1 << 63, 1000, dtype=np.uint64)
+        agree.append((near_duplicates.sketch(values[:900]) == near_duplicates.sketch(values[100:])).mean())
+    width = near_duplicates.band_width(80)
+    assert (1 - np.mean(agree) ** width) ** (near_duplicates.REGISTERS // width) < 2e-5
+
+
 @pytest.mark.parametrize("chunk", [8 << 20, 4096])
 def test_repeats_match_every_window(documents, rows, chunk, monkeypatch):
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", chunk)

@@ -23,8 +23,9 @@ from ticketyard.operators.components import connected_components
 from ticketyard.sources.intermediate import stored
 from ticketyard.llm.wordhash import mix, slices, utf8, words
 
-BANDS, WIDTH = 32, 7
-REGISTERS = BANDS * WIDTH
+REGISTERS = 224
+#: The chance that a pair at the threshold shares no band, at most.
+OVERLOOKED = 1e-5
 LEVEL_BASE = 1.1
 #: Shingles of one unit of exact comparison; larger groups are compared block by block.
 UNIT_SHINGLES = 1_000_000
@@ -88,6 +89,13 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-np.clip(x, 1e-9, 1) * (LEVEL_BASE - 1) / LEVEL_BASE) / np.log(LEVEL_BASE)
 
 
+def band_width(percent: int) -> int:
+    """The most registers a band can have for OVERLOOKED to hold, one at least."""
+    other = (1 - percent / 100) / 2
+    equal = 1 - 2 * float(_chance(np.array(other)))
+    return max((w for w in range(1, REGISTERS + 1) if (1 - equal**w) ** (REGISTERS // w) <= OVERLOOKED), default=1)
+
+
 def plausible(larger: np.ndarray, smaller: np.ndarray, n: np.ndarray, m: np.ndarray, least: float) -> np.ndarray:
     """Whether a similarity of `least` or more fits the compared registers, as
     against the likeliest similarity: within five standard errors."""
@@ -199,8 +207,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     component. A null doc_id is kept only where no other id is reached.
 
     Documents with equal sets are reduced to one before the search. A different
-    pair at the threshold is overlooked with a probability near one in a
-    million; pairs found are decided on the full sets. A candidate group above
+    pair at the threshold is overlooked with a probability of about OVERLOOKED at
+    most; pairs found are decided on the full sets. A candidate group above
     UNIT_SHINGLES is compared block against block in several tasks, and each
     task reports at most one link per document.
     """
@@ -214,7 +222,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     sets = stored(sets.select("set_key", "n_shingles", "one.*").withColumn("node", F.xxhash64("set_key", "n_shingles")), "sets")
 
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * WIDTH + 1, WIDTH)) for i in range(BANDS)])
+    width = band_width(percent)
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(REGISTERS // width)])
     banded = sets.select("node", F.explode(bands).alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = banded.join(hubs, "band").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
