@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.llm.code_search import nearest_codes, sign_code
+from ticketyard.llm.common_lines import drop_common_lines
 from ticketyard.llm.encoding import encoding_digests
 from ticketyard.llm.language_model import score_documents
 from ticketyard.llm.near_duplicates import near_duplicates
@@ -82,3 +83,9 @@ def nearest_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest sign codes of every twentieth embedding, by its id."""
     codes = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
     return nearest_codes(codes.where("id % 20 = 0"), codes, k=10)
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once lines of five or more documents are dropped."""
+    rest = drop_common_lines(read_table(spark, folder, "documents"), min_length=40, min_documents=5)
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
