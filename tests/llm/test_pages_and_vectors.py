@@ -100,3 +100,21 @@ def test_nearest_codes_match_a_full_scan(spark, vectors):
     few = table.where("id < 3")
     assert nearest_codes(few, few, k=7).count() == 6
     assert nearest_codes(table.limit(0), table, k=7).count() == 0
+
+
+@pytest.mark.parametrize(("part", "left"), [
+    ('<p>a <svg class="i"/> b</p><p>c</p>', "a b\nc"),
+    ('<p>a <svg><text>x</text></svg>b</p>', "a b"),
+    ("<p>a <button>Go</p><p>c</p>", "a\nc"),
+    ('<p>a <object data="a"> b</p><p>c</p>', "a b\nc"),
+    ("<p>a <math><mi>x</mi></math></p>", "a x"),
+    ('<section class="related-work"><p>b</p></section>', "b"),
+    ('<div class="share-price">b</div><table class="search-times"><tr><td>c</table><div class="hidden-gems">d</div>', "b\nc\nd"),
+    ('<p class="advert">b<p>c</p><p>d <span class="ad">buy <span>x</span> now</span> e</p>', "c\nd e"),
+    ('<ul><li class="ad-slot">b<li>c</ul><blockquote class="comment"><p>x</p><p>y</p></blockquote><p>d', "c\nd"),
+    ('<div class="site-footer"><p>b</p></div><h2 id="comments">On comments</h2>', "On comments"),
+])
+def test_articles_lose_nothing_but_parts_beside_them(spark, part, left):
+    page = f"<body><nav>Menu</nav><article><h1>Title</h1>{part}</article><footer>Foot</footer></body>"
+    found = extract_text(spark.createDataFrame([(1, "http://h/1", page)], "page_id long, url string, html string")).first()
+    assert found.text == f"Title\n{left}"

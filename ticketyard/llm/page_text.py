@@ -25,7 +25,7 @@ from ticketyard.sources.intermediate import stored
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|button|object|math)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[a-z/!?][^>]*>""",
     re.S | re.I | re.X,
@@ -35,29 +35,59 @@ _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 CONTAINERS = set("html body main article section div nav header footer aside form fieldset ul ol dl table tbody thead tfoot tr details dialog menu figure center".split())
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption blockquote pre address figcaption summary hr legend".split())
 UNWANTED_TAGS = set("head nav footer aside form fieldset menu dialog".split())
-#: Words in a class, id or role that mark parts beside the article.
+#: Controls and drawings within text; without an end tag they end with their block.
+PARTS = set("button select svg iframe datalist".split())
+#: Elements whose end tag may be left out: the next one like them ends them too.
+OPEN_ENDED = set("p li dt dd td th".split())
+#: Elements that never hold text.
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Words for parts beside the article.
 UNWANTED_WORDS = set(
     """ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies
     disqus discussion dialog footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notices notification
     pager pagination popup promo promotion promoted recommended related reply respond search share sharing sidebar signup skip social
     sponsor sponsored subscribe subscription toolbar widget complementary contentinfo alert""".split()
 )
+#: Words that say where or how a part stands, not what it holds.
+LAYOUT_WORDS = set(
+    """area articles bar block bottom box button buttons column container content feed fixed form global group holder icons inner item items
+    left links list main outer overlay page panel post posts primary right secondary section site slot sticky thread top unit wrap wrapper""".split()
+)
 ARTICLES = ("article", "main")
 
 
+def _beside(names: list[str], unwanted: Collection[str] = UNWANTED_WORDS) -> bool:
+    """Whether a class, id or role marks a part beside the article: all its words
+    must say so or be about layout. 'site-footer' does, 'related-work' doesn't."""
+    for name in names:
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if not words.isdisjoint(unwanted) and words <= unwanted | LAYOUT_WORDS:
+            return True
+    return False
+
+
 def _describe(tag: str, attributes: str, inside: bool) -> tuple[str, bool]:
     """A container's step in a path, and whether it lies beside the article."""
     if not attributes.strip():
         return tag, tag in UNWANTED_TAGS or tag == "header" and not inside
-    named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(attributes)}
-    classes = named.get("class", "").lower().split()
+    named = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAMED.findall(attributes)}
+    classes = named.get("class", "").split()
     step = ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in classes)])
     if tag in ("html", "body", *ARTICLES):
         return step, False
-    names = [n for n in (*classes, named.get("id", "").lower(), named.get("role", "").lower()) if not n.startswith(("has-", "with-", "no-"))]
-    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    unwanted = tag in UNWANTED_TAGS or bool(words & UNWANTED_WORDS)
-    return step, unwanted or not inside and (tag == "header" or "header" in words)
+    names = [*classes, named.get("id", ""), named.get("role", "")]
+    heads = not inside and (tag == "header" or _beside(names, {"header"}))
+    return step, tag in UNWANTED_TAGS or heads or _beside(names)
+
+
+def _hides(tag: str, attributes: str) -> bool:
+    """Whether a block or a piece of its text is no part of the article."""
+    if tag in VOID or tag in PARTS and attributes.rstrip().endswith("/"):
+        return False
+    if tag in PARTS:
+        return True
+    # An id is left out here, since headings are often named after their own words.
+    return "=" in attributes and _beside([n for k, a, b, c in _NAMED.findall(attributes) if k.lower() != "id" for n in (a or b or c).lower().split()])
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -66,6 +96,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     stack: list[tuple[str, str, bool]] = []
     path: tuple[str, ...] = ()
     skipped, linked, in_link, pieces, at = False, 0, False, [], 0
+    #: The element that is being left out of the text, how deep it stands, and how often it is open.
+    hidden, depth, opened = "", 0, 0
 
     def ended() -> str:
         text = " ".join("".join(pieces).split())
@@ -73,33 +105,40 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         return text
 
     for found in _MARKUP.finditer(page):
-        if found.start() > at and not skipped:
+        if found.start() > at and not skipped and not hidden:
             piece = page[at : found.start()]
             pieces.append(html.unescape(piece) if "&" in piece else piece)
             linked += len(piece) if in_link else 0
         at = found.end()
         tag = (found["tag"] or "").lower()
-        if tag in CONTAINERS or tag in BLOCKS or tag == "head":
-            if pieces:
-                if text := ended():
-                    yield path, text, linked
-                linked = 0
-            if tag in BLOCKS:
-                continue
-            if found["end"]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if depth is None:
-                    continue
-                del stack[depth:]
-            else:
+        if not tag:
+            continue
+        starts = not found["end"]
+        edge = tag in CONTAINERS or tag in BLOCKS or tag == "head"
+        if edge and pieces:
+            if text := ended():
+                yield path, text, linked
+            linked = 0
+        if tag == "a":
+            in_link = starts
+        elif tag == "br":
+            pieces.append(" ")
+        if edge and tag not in BLOCKS:
+            if starts:
                 inside = any(t in ARTICLES for t, _, _ in stack)
                 stack.append((tag, *_describe(tag, found["attributes"], inside)))
+            elif (place := next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)) is not None:
+                del stack[place:]
             path, skipped = tuple(s for _, s, _ in stack), any(u for _, _, u in stack)
-        elif tag == "br":
-            pieces.append(" ")
-        elif tag == "a":
-            in_link = not found["end"]
-    if at < len(page) and not skipped:
+        if hidden:
+            if edge and (hidden not in BLOCKS or hidden == "p") or len(stack) < depth:
+                hidden = ""
+            elif tag == hidden and len(stack) == depth:
+                opened += 1 if starts and tag not in OPEN_ENDED else -1
+                hidden = hidden if opened else ""
+        if not hidden and starts and (tag in BLOCKS or not edge) and _hides(tag, found["attributes"]):
+            hidden, depth, opened = tag, len(stack), 1
+    if at < len(page) and not skipped and not hidden:
         pieces.append(html.unescape(page[at:]))
     if text := ended():
         yield path, text, linked
