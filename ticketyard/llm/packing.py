@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from ticketyard.llm.bpe import byte_bpe
 from ticketyard.sources.intermediate import stored
 
-TAIL = 50_000
-
 
 def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's tokens and `end_id`,
@@ -110,14 +108,12 @@ def configurations(counts: np.ndarray) -> dict[tuple[int, ...], float]:
 def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Configurations and how many sequences use each; they hold every piece.
 
-    The fullest configurations are rounded down first. What the emptiest would
-    hold, a tenth of the pieces and TAIL at most, is placed by best fit.
+    The program's amounts are rounded down, the fullest configurations first, and
+    the pieces that rounding leaves, one sequence a configuration at most, are
+    placed by best fit.
     """
     left, out, size = counts.astype(np.int64).copy(), [], len(counts) - 1
-    tail = min(TAIL, int(left.sum()) // 10)
     for chosen, amount in sorted(configurations(counts).items(), key=lambda x: (size - sum(x[0]), -x[1])):
-        if left.sum() <= tail:
-            break
         kinds, uses = np.unique(chosen, return_counts=True)
         whole = int(min(np.floor(amount + 1e-9), np.min(left[kinds] // uses)))
         if whole > 0:
@@ -164,7 +160,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
 
     Sequences hold at most `size` tokens without gaps. Equal pieces and null
     ids are placed like any others; an empty table stays empty. The driver only
-    sees the histogram and the plan made of it, bounded by `size` and TAIL.
+    sees the histogram and the plan made of it, bounded by `size`.
     """
     spark = pieces.sparkSession
     numbered = stored(pieces.withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()), "pieces")
