@@ -164,8 +164,9 @@ class Network:
                 self.weights[name] = (self.weights[name] - rate * mean / (1 - 0.9 ** memory["steps"]) / corrected).astype(np.float32)
 
 
-def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 8, steps: int = 60) -> bytes:
-    """Learn the log-odds and the network from labelled texts."""
+def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 4, steps: int = 120) -> bytes:
+    """Learn the log-odds and the network from labelled texts. In each round the
+    network finds the worst of all windows of each text and learns from it."""
     share = min(max(labels.mean(), 0.001), 0.999) if len(labels) else 0.5
     counts = np.zeros((1 + len(RUNS), 2, 1 << BITS), dtype=np.float32)
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
@@ -176,7 +177,7 @@ def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 8,
     counts[1:, :, 0] = 0
     tables = [_odds(table[1], table[0], share) for table in counts]
     network, memory = Network(2 + len(RUNS)), {}
-    rows, owner = [], []
+    inputs, starts, ends, owner, total = [], [], [], [], 0
     for i, toxic in enumerate(labels.astype(int).tolist()):
         for slots, before, runs in _keys(texts.slice(i, 1)):
             # What a document itself added to the counts must not speak for it.
@@ -188,21 +189,23 @@ def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 8,
                 x[:-1, 0], x[:-1, 1] = 1, own[0]
                 for column, ((_, begins), values) in enumerate(zip(runs, own[1:]), 2):
                     x[:-1, column] = np.maximum.reduceat(values, begins)
-            found = x[_windows(before)[0]]
-            # Windows that say most about toxicity, and as many others.
-            best = np.argsort(-found[:, :, 1:].max(axis=(1, 2)), kind="stable")[:4]
-            best = np.union1d(best, np.arange(len(found))[i % 7 :: max(7, len(found) // 4)][:4])
-            rows.append(found[best])
-            owner += [i] * len(best)
-    if rows and 0 < labels.sum() < len(labels):
-        x, owner = np.concatenate(rows), np.array(owner)
+            n = len(_windows(before)[0])
+            inputs.append(x)
+            starts.append(total + np.arange(n) * STEP)
+            ends.append(np.full(n, total + len(slots)))
+            owner.append(np.full(n, i))
+            total += len(x)
+    if inputs and 0 < labels.sum() < len(labels):
+        x, starts, ends, owner = (np.concatenate(a) for a in (inputs, starts, ends, owner))
+        # Places behind a text's last word show its row of zeros.
+        windows = lambda chosen: x[np.minimum(starts[chosen, None] + np.arange(WINDOW), ends[chosen, None])]
         weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) ** 0.5
         begins = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         for turn in range(rounds):
-            worth = network.logits(x) if turn else x[:, :, 1:].max(axis=(1, 2))
-            order = np.lexsort((-worth, owner))
-            worst = order[begins]
-            network.train(x[worst], labels.astype(np.float32), weigh, steps, memory)
+            judge = network.logits if turn else lambda given: given[:, :, 1:].max(axis=(1, 2))
+            worth = np.concatenate([judge(windows(np.arange(a, min(a + 2048, len(starts))))) for a in range(0, len(starts), 2048)])
+            worst = np.lexsort((-worth, owner))[begins]
+            network.train(windows(worst), labels.astype(np.float32), weigh, steps, memory)
     return pickle.dumps((network.weights, [t.astype(np.float16) for t in tables]))
 
 
@@ -218,7 +221,8 @@ def score(texts: pa.Array | pa.ChunkedArray, network: Network, tables: list[np.n
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Callable[[Column], Column], sample: int = 6_000) -> DataFrame:
-    """All columns of `documents` with `held_out` and a toxicity `score` (0 to 1).
+    """All columns of `documents` with `held_out` and a toxicity `score` (0 to 1),
+    which replace columns of these names.
 
     The model learns from labelled documents that aren't held out: all of them,
     or about `sample` chosen by a hash of their ids where there are more. Null
@@ -227,7 +231,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Callable[[
     of label the scores mean nothing and are all alike.
     """
     known = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").cast("int").alias("toxic"))
-    marked = documents.withColumn("held_out", F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
+    marked = documents.drop("held_out", "score").withColumn("held_out", F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
     n = known.where(~F.coalesce(held_out(F.col("labelled")), F.lit(True))).count()
     chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(min(1.0, sample / max(n, 1)) * 1_000_000))
     taught = marked.where("not held_out").select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic")
