@@ -265,7 +265,16 @@ def _scan(rows: list[int], parts: list[bytes], start: np.ndarray, place: np.ndar
     return removed
 
 
-def _cut(length: int):
+def _whole(raw: bytes, a: int, b: int) -> tuple[int, int]:
+    """The span with all of the characters that it cuts."""
+    while 0 < a < len(raw) and raw[a] & 0xC0 == 0x80:
+        a -= 1
+    while b < len(raw) and raw[b] & 0xC0 == 0x80:
+        b += 1
+    return a, b
+
+
+def _cut(whole_characters: bool):
     def run(table: pa.Table, notes: pa.Table) -> pa.Table:
         is_copy = pc.is_null(notes["data"])
         texts, copies = _texts(table, notes.filter(is_copy))
@@ -277,6 +286,7 @@ def _cut(length: int):
             raw, kept, runs, end, begin = (text or "").encode(), [], 0, 0, None
             own = [(0, len(raw))] if copies[i] else spans[bounds[i] : bounds[i + 1], 1:].tolist()
             for a, b in own:
+                a, b = _whole(raw, a, b) if whole_characters else (a, b)
                 if begin is None or a > end:
                     kept.append(raw[end:a])
                     runs, begin = runs + 1, a
@@ -292,7 +302,7 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Each document without the bytes that a repeated string covers:
     (doc_id, text_key, n_bytes, n_spans, kept), `kept` being the remaining UTF-8
     bytes and text_key xxhash64(text), 0 for a null.
@@ -301,7 +311,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     document of smaller doc_id, or further left in the same one. Matches never
     cross documents and are judged on the input. Null texts count as empty, a
     null doc_id comes last, different texts of one doc_id follow in a fixed
-    order, and repeated rows are one document whose result is repeated.
+    order, and repeated rows are one document whose result is repeated. With
+    `whole_characters` a character that would be cut in part goes whole.
     """
     last = F.lit((1 << 63) - 1)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text").withColumn("text_key", F.coalesce(F.xxhash64("text"), F.lit(0)))
@@ -322,5 +333,5 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         _contexts(length, 4 * shards), "shard long, anchor long, chunk long, doc long, doc_id long, text_key long, start long, part binary"
     )
     spans = contexts.groupBy("shard").applyInArrow(_repeats(length), notes)
-    cut = held.cogroup(copies.unionAll(spans).groupBy("to")).applyInArrow(_cut(length), "doc_id long, text_key long, n_bytes long, n_spans long, kept binary")
+    cut = held.cogroup(copies.unionAll(spans).groupBy("to")).applyInArrow(_cut(whole_characters), "doc_id long, text_key long, n_bytes long, n_spans long, kept binary")
     return cut.select(F.when(F.col("doc_id") < last, F.col("doc_id")).alias("doc_id"), "text_key", "n_bytes", "n_spans", "kept")
