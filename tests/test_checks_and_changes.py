@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import BATCH_1, LOAD_1, lines_frame, raw_rows, staging_frame
@@ -49,8 +51,6 @@ def test_load_window_rules(spark):
 
 
 def test_empty_staging_strict_check(spark):
-    import pytest
-
     empty = raw_rows(spark, [], LOAD_1)
     assert tuple(staging_checks.staging_row_check(empty).first()) == (0, False)
     with pytest.raises(staging_checks.StagingEmpty):
@@ -115,40 +115,60 @@ def test_change_audit_messages(spark):
 def brute_force(base: dict[int, str], changes: list[tuple]) -> dict[int, bool]:
     """Sequential reference: base id -> unique key; changes are
     (change_id, id, op, new_key, order)."""
-    state = dict(base)
+    state, holders = dict(base), {}
+    for i, k in base.items():
+        holders.setdefault(k, set()).add(i)
     out = {}
     for cid, rid, op, key, _ in sorted(changes, key=lambda c: (c[4], c[0])):
-        ok = False
-        if rid in state:
-            if op == "DELETE":
-                ok = True
-                del state[rid]
-            elif key is not None and all(k != key for i, k in state.items() if i != rid):
-                ok = True
+        ok = rid in state and (op == "DELETE" or key is not None and not holders.get(key, set()) - {rid})
+        if ok:
+            holders[state.pop(rid)].discard(rid)
+            if op == "UPDATE":
                 state[rid] = key
+                holders.setdefault(key, set()).add(rid)
         out[cid] = ok
     return out
 
 
-def test_contested_keys_match_sequential_replay(spark):
-    rnd = random.Random(7)
-    base = {i: f"U{i}" for i in range(1, 41)}
-    start = dt.datetime(2024, 1, 1)
-    changes = []
-    for cid in range(1, 161):
-        rid = rnd.randint(1, 45)  # some ids do not exist
+START = dt.datetime(2024, 1, 1)
+
+
+def random_changes(rnd: random.Random, tickets: int, n: int) -> list[tuple]:
+    out = []
+    for cid in range(1, n + 1):
         op = "DELETE" if rnd.random() < 0.1 else "UPDATE"
-        key = None if op == "DELETE" else (f"U{rnd.randint(1, 50)}" if rnd.random() < 0.6 else f"N{cid}")
-        changes.append((cid, rid, op, key, start + dt.timedelta(minutes=rnd.randint(0, 300))))
-    fact_rows = [(i, k) for i, k in base.items()]
-    fact = spark.createDataFrame(fact_rows, "id_ticket long, unique_id string").select(
+        key = None if op == "DELETE" else (f"U{rnd.randint(1, tickets + 10)}" if rnd.random() < 0.6 else f"N{cid}")
+        # some tickets do not exist
+        out.append((cid, rnd.randint(1, tickets + 5), op, key, START + dt.timedelta(minutes=rnd.randint(0, 300))))
+    return out
+
+
+def runs(tickets: int) -> list[tuple]:
+    """Made-up runs in which each ticket asks for the next one's id, the last one
+    first: in one half the last id is free, in the other it is held."""
+    half = tickets // 2
+    ids = [*range(half, 0, -1), *range(tickets - 1, half, -1)]
+    return [(n, i, "UPDATE", "free" if i == half else f"U{i + 1}", START) for n, i in enumerate(ids, 1)]
+
+
+def one_id_for_all(tickets: int) -> list[tuple]:
+    """All tickets ask for one id again and again, and some move on."""
+    rnd = random.Random(1)
+    return [(n, rnd.randint(1, tickets), "UPDATE", "hot" if n % 3 else f"own{n}", START + dt.timedelta(minutes=n)) for n in range(1, tickets + 1)]
+
+
+@pytest.mark.parametrize(("tickets", "changes"), [(40, random_changes(random.Random(7), 40, 160)), (10_000, runs(10_000)), (3_000, one_id_for_all(3_000))], ids=["random", "runs", "one id"])
+def test_contested_keys_match_sequential_replay(spark, tickets, changes):
+    base = {i: f"U{i}" for i in range(1, tickets + 1)}
+    fact = spark.createDataFrame(pd.DataFrame(base.items(), columns=["id_ticket", "unique_id"])).select(
         "id_ticket", "unique_id", F.lit(None).cast("long").alias("id_agente"),
         F.lit(3).alias("csat_score"), F.lit(None).cast("decimal(10,2)").alias("item_price"))
     req_rows = [(cid, rid, op, key, None, 3, None, at, "u @ h") for cid, rid, op, key, at in changes]
     reqs = ch.ticket_requests(spark.createDataFrame(req_rows, TICKET_CHANGES))
     agentes = spark.createDataFrame([(1, "A")], "id_agente long, agent_name string")
     got = {r.change_id: r.accepted for r in ch.evaluate(reqs, fact, ch.TICKET_CHANGES, None, agentes).collect()}
-    assert got == brute_force(base, changes)
+    expected = brute_force(base, changes)
+    assert got == expected and len(set(got.values())) == 2
 
 
 def test_csv_laws(spark):

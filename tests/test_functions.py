@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketyard.functions.numbers import rounded_ratio
 from ticketyard.functions.parse import (
+    parse_day_first_date,
     parse_day_first_timestamp,
     parse_money,
     parse_score,
@@ -72,3 +73,23 @@ def test_shortest_decimal_and_dates(spark):
     assert [r[0] for r in df.select(shortest_decimal("v")).collect()] == ["10.5", ".5", "100", "-.25", "0"]
     ts = spark.createDataFrame([(dt.datetime(2023, 8, 7, 10, 0),)], "v timestamp_ntz")
     assert ts.select(day_month_year_time("v")).first()[0] == "07-AUG-2023 10:00:00"
+
+
+def test_a_line_feed_after_a_value_is_not_part_of_it(spark):
+    row = one_col(spark, ["x"]).select(
+        parse_day_first_timestamp(F.lit("12-05-2023 10:00\n")), parse_day_first_timestamp(F.lit("12-05-2023\n")), parse_year_first_date(F.lit("2023-05-12\n")),
+        parse_money(F.lit("5\n")), parse_score(F.lit("5\n")),
+    ).first()
+    assert tuple(row) == (None,) * 5
+
+
+def test_numbers_are_rounded_once(spark):
+    prices = ["0.00499999999999999999999", "-0.005", "0.0050000000000000000000001", "7.", ".125", "1." + "9" * 60]
+    got = [r[0] for r in one_col(spark, prices).select(parse_money("v")).collect()]
+    assert got == [Decimal(x) for x in ("0.00", "-0.01", "0.01", "7.00", "0.13", "2.00")]
+    assert one_col(spark, ["4.4999999999999999999999"]).select(parse_score("v")).first()[0] == 4
+
+
+def test_day_first_dates(spark):
+    got = [r[0] for r in one_col(spark, ["02-08-2023", "2/8/2023", "2.8.2023", "02-08-2023 10:00", "2023-08-02", "31-02-2023", "02-08-2023\n"]).select(parse_day_first_date("v")).collect()]
+    assert got == [dt.date(2023, 8, 2)] * 3 + [None] * 4

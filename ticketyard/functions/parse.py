@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
-DAY_FIRST_WITH_TIME = r"^(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4}) (\d{1,2}):(\d{1,2})$"
-DAY_FIRST_DATE_ONLY = r"^(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4})$"
-YEAR_FIRST = r"^((?!0000)\d{4})-(\d{1,2})-(\d{1,2})$"
+DAY_FIRST_WITH_TIME = r"\A(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4}) (\d{1,2}):(\d{1,2})\z"
+DAY_FIRST_DATE_ONLY = r"\A(\d{1,2})[-/.](\d{1,2})[-/.]((?!0000)\d{4})\z"
+YEAR_FIRST = r"\A((?!0000)\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def parse_day_first_timestamp(c: Column | str) -> Column:
@@ -48,22 +48,33 @@ def parse_year_first_date(c: Column | str) -> Column:
     return F.when(c.rlike(YEAR_FIRST), c.try_cast("date"))
 
 
-def parse_plain_decimal(c: Column | str) -> Column:
-    """Plain decimal text to DECIMAL(38,18); anything else gives NULL."""
+def parse_day_first_date(c: Column | str) -> Column:
+    """'DD-MM-YYYY' (separators and leading zeros as for times) to DATE; a time
+    after it or another form gives NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    turned = F.regexp_replace(c, DAY_FIRST_DATE_ONLY, "$3-$2-$1")
+    return F.when(c.rlike(DAY_FIRST_DATE_ONLY), turned.try_cast("date"))
+
+
+def parse_plain_decimal(c: Column | str, places: int) -> Column:
+    """Plain decimal text, rounded half away from zero to ``places``; anything
+    else gives NULL. Digits after the one that decides the rounding are cut from
+    the text, since a cast to a fixed scale would round a first time."""
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,18)"))
+    deciding = F.regexp_replace(t, rf"(\.\d{{{places + 1}}})\d+\z", "$1")
+    return F.when(t.rlike(PLAIN_DECIMAL), F.round(deciding.try_cast("decimal(38,18)"), places))
 
 
 def parse_money(c: Column | str) -> Column:
     """A price or duration: a plain decimal rounded half away from zero to two
     places that fits DECIMAL(10,2) (absolute value under 10^8)."""
-    d = F.round(parse_plain_decimal(c), 2)
+    d = parse_plain_decimal(c, 2)
     return F.when(F.abs(d) < F.lit(100000000), d.cast("decimal(10,2)"))
 
 
 def parse_score(c: Column | str) -> Column:
     """A satisfaction score: a plain decimal rounded half away from zero to a
     whole number, accepted only from 1 to 5 ('4.5' gives 5, '5.5' fails)."""
-    r = F.round(parse_plain_decimal(c), 0)
+    r = parse_plain_decimal(c, 0)
     return F.when(r.between(1, 5), r.cast("int"))

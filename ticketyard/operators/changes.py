@@ -10,33 +10,30 @@ is refused, logging nothing, when it breaks a rule of the table:
   reference;
 * the unique rule, decided by the other rows at that moment.
 
-Evaluation is set-based. Only a key value that some update writes and that
-another row holds (or that another update writes) can ever refuse an
-update; rows touching such contested values are "entangled". For all other
-rows acceptance depends on the row's own history only and is computed with
-window functions over (row id, change order). Entangled rows are grouped
-into connected components of rows sharing contested values, and each
-component is replayed in order by a small pandas function; components are
-as large as the actual contention, never a whole table.
-
-Both paths return, per change, whether it was accepted and which earlier
-accepted update (if any) produced the values it saw; the old values, the
-audit messages and the final table are then built with Spark expressions.
+Evaluation is set-based. Of the table, only the rows that requests name and
+those that hold a requested key are read into it. Only a key value that some
+update writes and that another row holds (or that another update writes) can
+ever refuse an update; requests of rows that touch such contested values are
+settled in rounds (see ``contested``). For all other rows acceptance depends on
+the row's own history only.
+
+The result says, per change, whether it was accepted and which earlier accepted
+update (if any) produced the values it saw; the old values, the audit messages
+and the final table are then built with Spark expressions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ticketyard.functions.ids import with_dense_ids
 from ticketyard.functions.text import shortest_decimal, text_or_empty
-from ticketyard.operators.components import connected_components
+from ticketyard.operators.contested import taken_keys
+from ticketyard.sources.intermediate import stored
 
 MESSAGE_LIMIT = 500
 
@@ -184,159 +181,67 @@ def _static_ok(reqs: DataFrame, spec: ChangeSpec, fact: DataFrame | None, agente
         out = out.join(known, out["new_id_agente"] == known["_known_agent"], "left")
         broken.append(F.when(is_update & F.col("new_id_agente").isNotNull() & F.col("_known_agent").isNull(), F.lit("fk_agente")))
     if spec.restrict_col is not None and fact is not None:
-        used = fact.where(F.col(spec.restrict_col).isNotNull()).groupBy(
-            F.col(spec.restrict_col).alias("_used_id")
-        ).agg(F.lit(True).alias("_used"))
+        asked = reqs.where(is_delete).select(F.col("_target").alias("_used_id"))
+        used = fact.select(F.col(spec.restrict_col).alias("_used_id")).join(asked, "_used_id", "left_semi").distinct().withColumn("_used", F.lit(True))
         out = out.join(used, out["_target"] == used["_used_id"], "left")
         broken.append(F.when(is_delete & F.col("_used").isNotNull(), F.lit(spec.restrict_col.replace("id_", "fk_"))))
     out = out.withColumn("_rules", F.array_compact(F.array(F.lit(None).cast("string"), *broken)))
     return out.withColumn("_ok", (is_update | is_delete) & (F.size("_rules") == 0)).select(*reqs.columns, "_ok", "_rules")
 
 
-# -- entanglement ------------------------------------------------------------
-def _key_hash(prefix: str, spec: ChangeSpec) -> Column:
-    parts = []
-    for c in spec.unique:
-        col = F.col(f"{prefix}{c}").cast("string")
-        parts += [F.coalesce(col, F.lit("")), col.isNull()]
-    return F.xxhash64(*parts)
-
-
-def _key_struct(prefix: str, spec: ChangeSpec) -> Column:
+# -- sequence ----------------------------------------------------------------
+def _key(prefix: str, spec: ChangeSpec) -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").cast("string").alias(c) for c in spec.unique])
 
 
-def entangled_components(reqs: DataFrame, base: DataFrame, spec: ChangeSpec) -> DataFrame | None:
-    """(id, _component) for rows whose updates meet contested key values;
-    None for tables without a unique rule."""
+def concerned_rows(reqs: DataFrame, base: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The rows of ``base`` that requests name or whose key they ask for, with
+    ``_target`` (the id), ``_key`` and ``_base_<f>``. The requests' ids and keys
+    are sent to the table where they are small, not the table to them."""
+    rows = base.select(F.col(spec.id_col).alias("_target"), *([_key("", spec).alias("_key")] if spec.unique else []), *[F.col(c).alias(f"_base_{c}") for c in spec.fields])
+    named = rows.join(reqs.select("_target").distinct().withColumn("_named", F.lit(True)), "_target", "left")
     if not spec.unique:
-        return None
-    writes = reqs.where(F.col("operacion") == "UPDATE").select(
-        F.col("_target").alias("_id"), _key_struct("new_", spec).alias("_key")
-    )
-    wanted = writes.select("_key").distinct()
-    holders = base.select(F.col(spec.id_col).alias("_id"), _key_struct("", spec).alias("_key"))
-    held = holders.join(wanted, "_key", "left_semi")
-    touches = writes.unionByName(held).distinct()
-    contested = touches.groupBy("_key").agg(F.count_distinct("_id").alias("_ids"), F.min("_id").alias("_first")).where(F.col("_ids") > 1)
-    edges = touches.join(contested, "_key").select(F.col("_id").alias("a"), F.col("_first").alias("b"))
-    return connected_components(edges).select(F.col("node").alias("_id"), F.col("component").alias("_component"))
-
-
-_SEQ_SCHEMA = StructType(
-    [
-        StructField("change_id", LongType()),
-        StructField("_accepted", BooleanType()),
-        StructField("_prev_update", LongType()),
-        StructField("_present", BooleanType()),
-        StructField("_taken", BooleanType()),
-    ]
-)
+        return named.where("_named").drop("_named")
+    wanted = reqs.where("operacion = 'UPDATE'").select(_key("new_", spec).alias("_key")).distinct().withColumn("_wanted", F.lit(True))
+    return named.join(wanted, "_key", "left").where("_named or _wanted").select(*rows.columns)
 
 
-def _replay_component(spec_unique: list[str]):
-    """A pandas function replaying one component's changes in order."""
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = pdf[pdf["kind"] == "base"]
-        state: dict[int, tuple] = {}
-        holders: dict[tuple, set] = {}
-        for row in base.itertuples(index=False):
-            key = tuple(getattr(row, f"k_{c}") for c in spec_unique)
-            key = tuple(None if pd.isna(v) else v for v in key)
-            state[int(row.rid)] = (key, None)
-            holders.setdefault(key, set()).add(int(row.rid))
-        changes = pdf[pdf["kind"] == "change"].sort_values(["changed_at", "change_id"])
-        out = []
-        for row in changes.itertuples(index=False):
-            rid = int(row.rid)
-            accepted = taken = False
-            prev = None
-            present = rid in state
-            if rid in state:
-                key, prev = state[rid]
-                if row.operacion == "DELETE":
-                    accepted = bool(row.ok)
-                    if accepted:
-                        holders[key].discard(rid)
-                        del state[rid]
-                else:
-                    new_key = tuple(getattr(row, f"k_{c}") for c in spec_unique)
-                    new_key = tuple(None if pd.isna(v) else v for v in new_key)
-                    taken = bool(holders.get(new_key, set()) - {rid}) and new_key[0] is not None
-                    accepted = bool(row.ok) and not taken
-                    if accepted:
-                        holders[key].discard(rid)
-                        holders.setdefault(new_key, set()).add(rid)
-                        state[rid] = (new_key, int(row.change_id))
-            out.append((int(row.change_id), accepted, prev, present, taken))
-        return pd.DataFrame(out, columns=["change_id", "_accepted", "_prev_update", "_present", "_taken"]).astype(
-            {"change_id": "int64", "_accepted": "bool", "_prev_update": "Int64", "_present": "bool", "_taken": "bool"}
-        )
-
-    return replay
-
-
-def sequence_changes(
-    reqs: DataFrame, base: DataFrame, spec: ChangeSpec
-) -> DataFrame:
-    """Per request: ``_accepted``, ``_prev_update`` (the change_id of the last
+def _contested(reqs: DataFrame, rows: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """(change_id, _taken) for the requests of rows that meet contested keys."""
+    asks = reqs.where("_present").select(
+        "change_id", F.col("_target").alias("row"), F.struct(*ORDER).alias("at"), (F.col("operacion") == "DELETE").alias("delete"),
+        F.col("_ok").alias("can"), _key("new_", spec).alias("key"),
+    )
+    holders = rows.select(F.col("_target").alias("row"), F.col("_key").alias("key"))
+    # No key whose first part is null is unique.
+    touched = asks.where("not delete").select("row", "key").unionByName(holders).where(F.col(f"key.{spec.unique[0]}").isNotNull())
+    contested = touched.groupBy("key").agg((F.min("row") < F.max("row")).alias("several")).where("several")
+    tangled = stored(touched.join(contested, "key", "left_semi").select("row").distinct(), "contested")
+    if tangled.isEmpty():
+        return reqs.limit(0).select("change_id", F.lit(False).alias("_taken"))
+    some = stored(asks.join(tangled, "row", "left_semi").where("delete or " + f"key.{spec.unique[0]} is not null"), "requests")
+    return taken_keys(some, holders.join(tangled, "row", "left_semi")).withColumnRenamed("taken", "_taken")
+
+
+def sequence_changes(reqs: DataFrame, rows: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """The requests with ``_accepted``, ``_prev_update`` (the change_id of the last
     accepted update before it on the same row; NULL = original row), whether
     its row was ``_present`` and whether another row had ``_taken`` its key."""
-    exists = base.select(F.col(spec.id_col).alias("_target")).distinct().withColumn("_exists", F.lit(True))
-    r = reqs.join(exists, "_target", "left")
-    comps = entangled_components(reqs, base, spec)
-    if comps is not None:
-        r = r.join(comps.withColumnRenamed("_id", "_target"), "_target", "left")
-        free = r.where(F.col("_component").isNull())
-        tangled = r.where(F.col("_component").isNotNull())
-    else:
-        free, tangled = r, None
-
-    order = F.struct(*[F.col(c) for c in ORDER])
+    exists = rows.select("_target", F.lit(True).alias("_exists"))
+    order = F.struct(*ORDER)
     by_row = Window.partitionBy("_target")
     first_delete = F.min(F.when((F.col("operacion") == "DELETE") & F.col("_ok"), order)).over(by_row)
-    alive = F.coalesce(F.col("_exists"), F.lit(False)) & (
-        first_delete.isNull() | (order <= first_delete)
-    )
-    seq = free.withColumn("_accepted", alive & F.col("_ok"))
+    alive = F.coalesce(F.col("_exists"), F.lit(False)) & (first_delete.isNull() | (order <= first_delete))
+    known = reqs.join(exists, "_target", "left").withColumn("_present", alive).drop("_exists")
+    if spec.unique:
+        known = stored(known, "present")
+        known = known.join(_contested(known, rows, spec), "change_id", "left").withColumn("_taken", F.coalesce("_taken", F.lit(False)))
+    else:
+        known = known.withColumn("_taken", F.lit(False))
+    known = known.withColumn("_accepted", F.col("_present") & F.col("_ok") & ~F.col("_taken"))
     before = by_row.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last(
-        F.when(F.col("_accepted") & (F.col("operacion") == "UPDATE"), F.col("change_id")), ignorenulls=True
-    ).over(before)
-    result = seq.select("change_id", "_accepted", prev.alias("_prev_update"), alive.alias("_present"), F.lit(False).alias("_taken"))
-
-    if tangled is not None:
-        keys = [f"k_{c}" for c in spec.unique]
-        change_rows = tangled.select(
-            F.col("_component").alias("component"),
-            F.lit("change").alias("kind"),
-            F.col("_target").alias("rid"),
-            "change_id",
-            "operacion",
-            "changed_at",
-            F.col("_ok").alias("ok"),
-            *[F.col(f"new_{c}").cast("string").alias(f"k_{c}") for c in spec.unique],
-        )
-        members = comps.withColumnRenamed("_component", "_comp")
-        base_rows = base.join(members, base[spec.id_col] == members["_id"]).select(
-            F.col("_comp").alias("component"),
-            F.lit("base").alias("kind"),
-            F.col("_id").alias("rid"),
-            F.lit(None).cast("long").alias("change_id"),
-            F.lit(None).cast("string").alias("operacion"),
-            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-            F.lit(None).cast("boolean").alias("ok"),
-            *[F.col(c).cast("string").alias(f"k_{c}") for c in spec.unique],
-        )
-        replayed = (
-            change_rows.unionByName(base_rows)
-            .select("component", "kind", "rid", "change_id", "operacion", "changed_at", "ok", *keys)
-            .groupBy("component")
-            .applyInPandas(_replay_component(list(spec.unique)), _SEQ_SCHEMA)
-        )
-        result = result.unionByName(replayed)
-    return result
+    update = F.when(F.col("_accepted") & (F.col("operacion") == "UPDATE"), F.col("change_id"))
+    return known.withColumn("_prev_update", F.last(update, ignorenulls=True).over(before))
 
 
 # -- results -----------------------------------------------------------------
@@ -355,17 +260,13 @@ def evaluate(
 ) -> DataFrame:
     """Every request with its verdict and the row values before and after:
     ``old_<f>`` / ``new_<f>`` for the updatable fields, ``accepted``."""
-    checked = _static_ok(reqs, spec, fact, agentes).checkpoint()
-    seq = sequence_changes(checked, base, spec)
-    with_seq = checked.join(seq, "change_id")
+    checked = stored(_static_ok(reqs, spec, fact, agentes), "checked")
+    rows = stored(concerned_rows(checked, base, spec), "concerned")
     prev_values = checked.select(
         F.col("change_id").alias("_prev_update"),
         *[F.col(f"new_{c}").alias(f"_prev_{c}") for c in spec.fields],
     )
-    base_values = base.select(
-        F.col(spec.id_col).alias("_target"), *[F.col(c).alias(f"_base_{c}") for c in spec.fields]
-    )
-    joined = with_seq.join(prev_values, "_prev_update", "left").join(base_values, "_target", "left")
+    joined = sequence_changes(checked, rows, spec).join(prev_values, "_prev_update", "left").join(rows, "_target", "left")
     olds = [
         F.when(F.col("_prev_update").isNotNull(), F.col(f"_prev_{c}")).otherwise(F.col(f"_base_{c}")).alias(
             f"old_{c}"

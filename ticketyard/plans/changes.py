@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketyard.functions.ids import current_max
 from ticketyard.operators import changes as ch
+from ticketyard.sources.intermediate import stored
 from ticketyard.sources.tables import read_table
 from ticketyard.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ def apply_changes(wh: Warehouse, spec: ch.ChangeSpec, requests: DataFrame) -> tu
     base = wh.table(spec.table)
     fact = wh.table("fact_support_tickets") if spec.restrict_col else None
     agentes = wh.table("agentes") if spec is ch.TICKET_CHANGES else None
-    evaluated = ch.evaluate(requests, base, spec, fact, agentes).checkpoint()
+    evaluated = stored(ch.evaluate(requests, base, spec, fact, agentes), "evaluated")
     after = current_max(wh.table("control_procesos"), "id_proceso")
     rows = ch.audit_rows(evaluated, spec, after).checkpoint()
     wh.replace(spec.table, ch.applied_table(evaluated, base, spec))

@@ -42,7 +42,7 @@ def has_unclosed_quote(line: Column) -> Column:
     return ~F.concat(F.lit(","), line).rlike(rf"\A(?:{FIELD})++\z")
 
 
-INTEGER_TEXT = r"^[ \t]*[+-]?\d+[ \t]*$"
+INTEGER_TEXT = r"\A[ \t]*[+-]?\d+[ \t]*\z"
 
 
 def parsed_records(lines: DataFrame) -> DataFrame:
