@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import with_dense_ids
@@ -40,7 +41,7 @@ AGENTS = DimensionSpec(
     audit_name="AGENTES",
     audit_message=None,
     attributes=["supervisor", "manager", "tenure_bucket"],
-    attribute_widths={"tenure_bucket": 50},
+    attribute_widths={"supervisor": 100, "manager": 100, "tenure_bucket": 50},
 )
 CUSTOMERS = DimensionSpec(
     table="clientes",
@@ -121,13 +122,26 @@ def flagged_members(staging: DataFrame, dim: DataFrame, spec: DimensionSpec) ->
     return unseen_members(staging, dim, spec).withColumn("reasons", width_violations(spec))
 
 
+def members_by_batch(staging: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The members that each batch (load_timestamp) would find new if batches were
+    loaded one after another, with ``reasons``: up to the first batch in which a
+    member can be inserted, so only its last row may be without reasons."""
+    rows = staging.where(F.col(spec.keys[0]).isNotNull())
+    existing = dim.select(*spec.keys)
+    found = rows.groupBy("load_timestamp", *spec.keys).agg(F.min(F.struct(F.lit(0), *spec.attributes)).alias("_chosen"))
+    found = found.select("load_timestamp", *spec.keys, *[F.col(f"_chosen.{a}").alias(a) for a in spec.attributes]).withColumn("reasons", width_violations(spec))
+    unseen = found.join(existing, _null_safe_on(found, existing, spec.keys), "left_anti")
+    first = F.min(F.when(F.size("reasons") == 0, F.col("load_timestamp"))).over(Window.partitionBy(*spec.keys))
+    return unseen.withColumn("_first", first).where("_first is null or load_timestamp <= _first").drop("_first")
+
+
 def numbered_rows(
-    flagged: DataFrame, spec: DimensionSpec, load_time: dt.datetime, after_id: int
+    flagged: DataFrame, spec: DimensionSpec, load_time: dt.datetime | Column, after_id: int
 ) -> DataFrame:
     """Dimension rows for the insertable members, numbered after ``after_id``."""
     ok = flagged.where(F.size("reasons") == 0).drop("reasons")
     numbered = with_dense_ids(ok, spec.id_col, after_id, spec.keys)
-    t = wall_time(load_time)
+    t = load_time if isinstance(load_time, Column) else wall_time(load_time)
     if spec.table == "agentes":
         return numbered.select(
             spec.id_col, "agent_name", "supervisor", "manager", "tenure_bucket",

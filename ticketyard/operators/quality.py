@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticketyard.operators.audit import OPERATIONS
-from ticketyard.operators.reports import labelled, last_second
+from ticketyard.operators.reports import LABELS, finished_measures, labelled, last_second, merged_partials, partial_measures
 
 # Mandatory columns per table; the first is the table's id.
 MANDATORY = {
@@ -232,6 +232,21 @@ def stale_report_periods(reports: DataFrame, fact: DataFrame) -> DataFrame:
     return late.groupBy("fecha_inicio", "fecha_fin", "generated_at").agg(F.sum("_n").cast("long").alias("late_tickets"))
 
 
+def period_summaries(periods: DataFrame, fact: DataFrame, categorias: DataFrame, canales: DataFrame, agentes: DataFrame) -> DataFrame:
+    """The period summary for each of many periods (fecha_inicio, fecha_fin), which
+    may overlap: a ticket counts in every period that covers it.
+
+    Counts and exact sums are taken once per segment of time and put together for
+    each period, so tickets are read once however many periods there are."""
+    ids, bounds = ["id_categoria", "id_canal", "id_agente"], ["fecha_inicio", "fecha_fin"]
+    periods = periods.select(*bounds).distinct()
+    tickets = fact.select("order_date_time", *ids, "csat_score", "item_price", "response_time_minutes")
+    parts = _ticket_segments(tickets, periods).groupBy("_segment", *ids).agg(*partial_measures())
+    summed = _segments(periods).join(parts, "_segment").groupBy(*bounds, *ids).agg(*merged_partials())
+    grouped = labelled(summed, categorias, canales, agentes).groupBy(*bounds, *LABELS).agg(*merged_partials())
+    return grouped.select(*bounds, *LABELS, *finished_measures())
+
+
 def stored_report_diff(
     reports: DataFrame,
     fact: DataFrame,

@@ -32,7 +32,9 @@ from ticketyard.functions.parse import (
     parse_year_first_date,
 )
 from ticketyard.functions.text import too_wide
+from ticketyard.operators.key_filter import rows_with_keys
 from ticketyard.schemas import MODEL_WIDTHS, STAGING_TEXT_FIELDS
+from ticketyard.sources.intermediate import stored
 
 TIME_FIELDS = ["order_date_time", "issue_reported_at", "issue_responded"]
 
@@ -68,8 +70,9 @@ def with_typing(df: DataFrame) -> DataFrame:
 
 
 def candidates(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staged rows whose unique_id is not in the fact (NULL ids kept)."""
-    return staging.join(fact.select("unique_id"), "unique_id", "left_anti")
+    """Staged rows whose unique_id is not in the fact (NULL ids kept). The fact's
+    ids are cut down to staged ones before they are shuffled."""
+    return staging.join(rows_with_keys(fact.select("unique_id"), staging, "unique_id"), "unique_id", "left_anti")
 
 
 def city_lookup(clientes: DataFrame) -> DataFrame:
@@ -81,15 +84,17 @@ def city_lookup(clientes: DataFrame) -> DataFrame:
     )
 
 
-def assess_candidates(cands: DataFrame, clientes: DataFrame) -> DataFrame:
+def assess_candidates(cands: DataFrame, clientes: DataFrame, per_batch: bool = False) -> DataFrame:
     """Candidates with typed ``t_`` columns, the resolved city id and
-    ``reasons`` (an empty array for an insertable row)."""
+    ``reasons`` (an empty array for an insertable row). ``per_batch`` judges each
+    load_timestamp alone, so that an id may come again in another batch."""
+    together = ["unique_id", "load_timestamp"] if per_batch else ["unique_id"]
     id_counts = (
         cands.where(F.col("unique_id").isNotNull())
-        .groupBy("unique_id")
+        .groupBy(*together)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    with_counts = cands.join(id_counts, "unique_id", "left")
+    with_counts = cands.join(id_counts, together, "left")
     with_city = with_counts.join(city_lookup(clientes), "customer_city", "left")
     typed = with_typing(with_city)
     reasons = [
@@ -110,55 +115,86 @@ def quarantined(assessed: DataFrame) -> DataFrame:
     )
 
 
-def new_ticket_rows(
-    assessed: DataFrame,
-    agentes: DataFrame,
-    productos: DataFrame,
-    categorias: DataFrame,
-    canales: DataFrame,
-    load_time: dt.datetime,
-    after_id: int,
+LOADED = [
+    "id_agente", "id_cliente", "id_producto", "id_categoria", "id_canal", "order_id", "order_date_time", "issue_reported_at", "issue_responded",
+    "survey_response_date", "customer_remarks", "item_price", "connected_handling_time", "agent_shift", "csat_score",
+]
+
+
+def ticket_values(
+    assessed: DataFrame, agentes: DataFrame, productos: DataFrame, categorias: DataFrame, canales: DataFrame
 ) -> DataFrame:
-    """Fact rows for the insertable candidates, ids resolved, numbered after
-    ``after_id``."""
+    """The ``LOADED`` columns of the fact for the insertable candidates, ids
+    resolved, with their unique_id and load_timestamp. Where ``agentes`` has a
+    column known_since, batches before that time don't know the agent."""
     ok = assessed.where(F.size("reasons") == 0)
-    agents = agentes.select("agent_name", F.col("id_agente"))
+    since = F.col("known_since") if "known_since" in agentes.columns else F.lit(None).cast("timestamp_ntz")
+    agents = agentes.select(F.col("agent_name").alias("_agent"), "id_agente", since.alias("_since"))
     products = productos.select("product_category", F.col("id_producto"))
     cats = categorias.select(
         F.col("category").alias("_cat"), F.col("sub_category").alias("_sub"), "id_categoria"
     )
     chans = canales.select("channel_name", "id_canal")
     joined = (
-        ok.join(agents, "agent_name", "left")
+        ok.join(agents, F.col("agent_name") == F.col("_agent"), "left")
         .join(products, "product_category", "left")
         .join(cats, (ok["category"] == cats["_cat"]) & (ok["sub_category"] == cats["_sub"]), "left")
         .join(chans, "channel_name", "left")
     )
-    t = wall_time(load_time)
-    rows = joined.select(
-        "unique_id",
-        "id_agente",
-        F.col("_city_id").alias("id_cliente"),
-        "id_producto",
-        "id_categoria",
-        "id_canal",
-        "order_id",
-        F.col("t_order_date_time").alias("order_date_time"),
-        F.col("t_issue_reported_at").alias("issue_reported_at"),
-        F.col("t_issue_responded").alias("issue_responded"),
-        F.col("t_survey_response_date").alias("survey_response_date"),
-        "customer_remarks",
-        F.col("t_item_price").alias("item_price"),
-        F.col("t_connected_handling_time").alias("connected_handling_time"),
-        "agent_shift",
-        F.col("t_csat_score").alias("csat_score"),
-        F.lit(None).cast("decimal(10,2)").alias("response_time_minutes"),
-        t.alias("fecha_creacion"),
+    known = F.col("_since").isNull() | (F.col("_since") <= F.col("load_timestamp"))
+    values = {"id_agente": F.when(known, F.col("id_agente")), "id_cliente": F.col("_city_id")} | {c: F.col(f"t_{c}") for c in TYPED}
+    return joined.select("unique_id", "load_timestamp", *[values.get(c, F.col(c)).alias(c) for c in LOADED])
+
+
+def new_ticket_rows(
+    assessed: DataFrame,
+    agentes: DataFrame,
+    productos: DataFrame,
+    categorias: DataFrame,
+    canales: DataFrame,
+    load_time: dt.datetime | Column,
+    after_id: int,
+) -> DataFrame:
+    """Fact rows for the insertable candidates, ids resolved, numbered after
+    ``after_id``."""
+    created = load_time if isinstance(load_time, Column) else wall_time(load_time)
+    rows = ticket_values(assessed, agentes, productos, categorias, canales).select(
+        "unique_id", *LOADED, F.lit(None).cast("decimal(10,2)").alias("response_time_minutes"), created.alias("fecha_creacion")
     )
     numbered = with_dense_ids(rows, "id_ticket", after_id, ["unique_id"])
     return numbered.select("id_ticket", *[c for c in rows.columns])
 
 
+def batch_fates(staging: DataFrame, fact: DataFrame, clientes: DataFrame) -> DataFrame:
+    """What happens to each staged row that the fact doesn't know yet, if its
+    batches (load_timestamp) are loaded one after another: the assessed row with
+    ``inserted_at``, the first batch in which its id passes all checks.
+
+    Whether a row passes depends on its own batch alone, so the batches needn't
+    be loaded to know. Up to that batch an id's rows are quarantined, later ones
+    are known. An id that never passes has no ``inserted_at``."""
+    assessed = stored(assess_candidates(candidates(staging, fact), clientes, per_batch=True), "assessed")
+    first = assessed.where(F.size("reasons") == 0).groupBy("unique_id").agg(F.min("load_timestamp").alias("inserted_at"))
+    return assessed.join(first, "unique_id", "left")
+
+
+def batch_counts(staging: DataFrame, fates: DataFrame) -> DataFrame:
+    """How many staged rows of each batch were known, quarantined or inserted."""
+    inserted = F.coalesce(F.col("load_timestamp") == F.col("inserted_at"), F.lit(False))
+    waiting = F.col("inserted_at").isNull() | (F.col("load_timestamp") < F.col("inserted_at"))
+    unknown = fates.groupBy("load_timestamp").agg(F.count_if(waiting).alias("quarantined_rows"), F.count_if(inserted).alias("inserted_rows"))
+    counts = staging.groupBy("load_timestamp").agg(F.count("*").alias("staged_rows")).join(unknown, "load_timestamp", "left").na.fill(0)
+    known = F.col("staged_rows") - F.col("quarantined_rows") - F.col("inserted_rows")
+    return counts.select("load_timestamp", "staged_rows", known.alias("known_rows"), "quarantined_rows", "inserted_rows")
+
+
+def quarantine_backlog(fates: DataFrame) -> DataFrame:
+    """The rows that are quarantined when their batch loads, and the later batch
+    that has inserted the same id, if any."""
+    waiting = F.col("inserted_at").isNull() | (F.col("load_timestamp") < F.col("inserted_at"))
+    return fates.where(waiting).select("load_timestamp", "row_number", "unique_id", "reasons", F.col("inserted_at").alias("loaded_at"))
+
+
 def staging_violations(staging: DataFrame) -> DataFrame:
     """Every staged row (loaded ids included) with at least one typing or
     width violation, with a sorted ``violations`` array."""

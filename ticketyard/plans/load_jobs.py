@@ -6,15 +6,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.functions.ids import current_max
 from ticketyard.operators import dimensions as dims
+from ticketyard.operators import tickets
 from ticketyard.operators.audit import audit_frame
 from ticketyard.operators.staging import normalized
 from ticketyard.plans import loading
 from ticketyard.session import acting_user, as_timestamp
+from ticketyard.sources.tables import TableSet
 from ticketyard.warehouse import Warehouse
 
 # Load time used by the jobs when none is given.
@@ -81,73 +83,34 @@ def load_restart(
     return rerun.audit
 
 
-def _batch_key() -> Column:
-    """A batch's load time as digits, whatever the session's time zone."""
-    return F.regexp_replace(F.col("load_timestamp").cast("string"), "[^0-9]", "-")
-
-
-def _batches(staging: DataFrame) -> list[tuple[dt.datetime, str]]:
-    """Distinct load times in ascending order with their keys: one per batch."""
-    times = staging.select("load_timestamp", _batch_key().alias("key")).distinct().orderBy("load_timestamp")
-    return [tuple(r) for r in times.collect()]
-
-
-def replay_batches(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Load every staging batch in load order as its own run.
-
-    Staging is first rewritten partitioned by batch, so each run reads only
-    its batch's files. Returns (inserted tickets with labels, per-batch
-    reconciliation counts)."""
-    spark = wh.spark
-    raw = wh.table("support_raw")
-    by_batch = f"{wh.scratch('staging_by_batch')}"
-    raw.withColumn("_batch", _batch_key()).write.partitionBy(
-        "_batch"
-    ).parquet(by_batch)
-    fact_before = wh.table("fact_support_tickets").select("id_ticket")
-    max_before = current_max(fact_before, "id_ticket")
-    stats = []
-    for ts, key in _batches(raw):
-        batch = spark.read.parquet(by_batch).where(F.col("_batch") == key).drop("_batch")
-        staging = normalized(batch)
-        known = staging.join(wh.table("fact_support_tickets").select("unique_id"), "unique_id", "left_semi").count()
-        staged = staging.count()
-        run = loading.model_load_run(wh, staging, ts)
-        fact_step = run.steps[-1]
-        stats.append((ts, staged, known, fact_step.rejected.count(), fact_step.inserted))
-    fact = wh.table("fact_support_tickets").where(F.col("id_ticket") > max_before)
-    inserted = (
-        fact.join(wh.table("agentes").select("id_agente", "agent_name"), "id_agente", "left")
+def replay_staging_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all staging batches in load order; returns the inserted tickets with
+    the names that their ids point to."""
+    wh = Warehouse.for_run(spark, folder, "replay")
+    inserted = loading.load_backlog(wh, loading.load_staging_table(wh)).tickets
+    return (
+        inserted.join(wh.table("agentes").select("id_agente", "agent_name"), "id_agente", "left")
         .join(wh.table("canales").select("id_canal", "channel_name"), "id_canal", "left")
         .join(wh.table("categorias").select("id_categoria", "category", "sub_category"), "id_categoria", "left")
-        .select(
-            "unique_id",
-            F.col("fecha_creacion").alias("inserted_at"),
-            "agent_name",
-            "channel_name",
-            "category",
-            "sub_category",
-            "csat_score",
-            "item_price",
-        )
+        .select("unique_id", F.col("fecha_creacion").alias("inserted_at"), "agent_name", "channel_name", "category", "sub_category", "csat_score", "item_price")
     )
-    counts = spark.createDataFrame(
-        stats,
-        "load_timestamp timestamp_ntz, staged_rows long, known_rows long, quarantined_rows long, inserted_rows long",
-    )
-    return inserted, counts
 
 
-def replay_staging_batches(spark: SparkSession, folder: str) -> DataFrame:
-    wh = Warehouse.for_run(spark, folder, "replay")
-    inserted, _ = replay_batches(wh)
-    return inserted
+def _fates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    tables = TableSet(spark, folder)
+    staging = normalized(tables["support_raw"])
+    return staging, tickets.batch_fates(staging, tables["fact_support_tickets"], tables["clientes"])
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    wh = Warehouse.for_run(spark, folder, "reconcile")
-    _, counts = replay_batches(wh)
-    return counts
+    """What becomes of the staged rows when batches load in order, in numbers."""
+    return tickets.batch_counts(*_fates(spark, folder))
+
+
+def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that are quarantined when batches load in order, and whether a
+    later batch has inserted the same ticket."""
+    return tickets.quarantine_backlog(_fates(spark, folder)[1])
 
 
 MODEL = ["fact_support_tickets", "agentes", "clientes", "productos", "categorias", "canales"]

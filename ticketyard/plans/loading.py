@@ -17,17 +17,19 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketyard.functions.times import wall_time
-from ticketyard.functions.ids import current_max
+from ticketyard.functions.ids import current_max, with_dense_ids
 from ticketyard.operators import dimensions as dims
 from ticketyard.operators import tickets as tk
 from ticketyard.operators.audit import FAILED, OK, audit_frame
 from ticketyard.operators.staging import normalized
 from ticketyard.session import acting_user, as_timestamp
+from ticketyard.sources.intermediate import stored
 from ticketyard.warehouse import Warehouse
 
 FACT_AUDIT_NAME = "FACT_SUPPORT"
@@ -216,3 +218,66 @@ def model_load_run(
 def load_staging_table(wh: Warehouse) -> DataFrame:
     """The warehouse's staging table as the loads see it."""
     return normalized(wh.table("support_raw"))
+
+
+@dataclass
+class BacklogLoad:
+    """The inserted ``tickets`` and dimension ``members`` (by table), the ``fates``
+    of staged rows (see ``tickets.batch_fates``) and the ``audit`` rows."""
+
+    tickets: DataFrame
+    members: dict[str, DataFrame]
+    fates: DataFrame
+    audit: DataFrame
+
+
+def load_backlog(wh: Warehouse, staging: DataFrame) -> BacklogLoad:
+    """Load all waiting batches in one pass, with the result of a model load run
+    for each load_timestamp after another.
+
+    Every row of a batch is judged by its batch alone, so the first batch that can
+    insert an id or a name is found for all of them at once. New rows carry the
+    load time of that batch; the audit log gets the rows of one run a batch."""
+    members, steps = {}, []
+    for spec in dims.DIMENSIONS:
+        dim = wh.table(spec.table)
+        found = stored(dims.members_by_batch(staging, dim, spec), "members")
+        rows = dims.numbered_rows(found, spec, F.col("load_timestamp"), current_max(dim, spec.id_col))
+        members[spec.table] = stored(rows, spec.table)
+        if spec is dims.AGENTS:
+            new = found.where(F.size("reasons") == 0).select("agent_name", F.col("load_timestamp").alias("loaded_at"))
+            at_load = staging.join(new, "agent_name").where(F.col("load_timestamp") == F.col("loaded_at"))
+            conflicts = dims.agent_attribute_conflicts(at_load, dim).join(new, "agent_name")
+            wh.append_once("agent_conflicts", conflicts)
+        wh.append_once(f"quarantine/{spec.table}", found.where(F.size("reasons") > 0).withColumnRenamed("load_timestamp", "quarantined_at"))
+        steps.append((spec.audit_name, spec.audit_message, members[spec.table]))
+    fates = stored(tk.batch_fates(staging, wh.table("fact_support_tickets"), wh.table("clientes").unionByName(members["clientes"])), "fates")
+    agents = wh.table("agentes").withColumn("known_since", F.lit(None).cast("timestamp_ntz"))
+    agents = agents.unionByName(members["agentes"].withColumn("known_since", F.col("fecha_creacion")))
+    lookups = [wh.table(t).unionByName(members[t]) for t in ("productos", "categorias", "canales")]
+    inserting = fates.where(F.col("load_timestamp") == F.col("inserted_at"))
+    after = current_max(wh.table("fact_support_tickets"), "id_ticket")
+    tickets = stored(tk.new_ticket_rows(inserting, agents, *lookups, F.col("load_timestamp"), after), "tickets")
+    steps.append((FACT_AUDIT_NAME, FACT_AUDIT_MESSAGE, tickets))
+    waiting = fates.where("inserted_at is null or load_timestamp < inserted_at")
+    wh.append_once("quarantine/fact_support_tickets", tk.quarantined(waiting).withColumn("quarantined_at", F.col("load_timestamp")))
+    for name, rows in (members | {"fact_support_tickets": tickets}).items():
+        wh.append(name, rows)
+
+    inserted = [
+        rows.groupBy(F.col("fecha_creacion").alias("load_timestamp")).agg(F.count("*").alias("n")).withColumn("step", F.lit(i)) for i, (_, _, rows) in enumerate(steps)
+    ]
+    inserted = stored(reduce(DataFrame.unionByName, inserted), "inserted")
+
+    # One row for each batch and step, and the one that closes a run.
+    labels = [(i, name, message) for i, (name, message, _) in enumerate(steps)] + [(len(steps), PIPELINE_AUDIT_NAME, PIPELINE_OK_MESSAGE)]
+    named = F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(n).alias("nombre_tabla"), F.lit(m).cast("string").alias("mensaje")) for i, n, m in labels]))
+    log = staging.select("load_timestamp").distinct().select("load_timestamp", named).join(inserted, ["load_timestamp", "step"], "left")
+    log = log.select(
+        "step", "nombre_tabla", F.coalesce("n", F.lit(0)).alias("filas_afectadas"), F.lit("INSERT").alias("operacion"), F.col("load_timestamp").alias("fecha_proceso"),
+        F.lit(acting_user(wh.spark)).alias("usuario_proceso"), F.col("load_timestamp").alias("fecha_carga_parametro"), "mensaje", F.lit(OK).alias("estado"),
+    )
+    audit = with_dense_ids(log, "id_proceso", current_max(wh.table("control_procesos"), "id_proceso"), ["fecha_proceso", "step"])
+    audit = stored(audit.select(*wh.table("control_procesos").columns), "audit")
+    wh.append("control_procesos", audit)
+    return BacklogLoad(tickets, members, fates, audit)

@@ -16,6 +16,8 @@ copy the seed. A replacement writes a full version without the marker.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,15 @@ class Warehouse:
             return
         rows.write.mode("append").parquet(self._version_path(name, version))
 
+    def update(self, name: str, changed: DataFrame | None = None, removed: DataFrame | None = None) -> None:
+        """Put the rows of ``changed`` in place of those with the same id, the
+        table's first column, and remove the rows whose ids ``removed`` has."""
+        table = self.table(name)
+        key = table.columns[0]
+        given = [rows.select(key) for rows in (changed, removed) if rows is not None]
+        rest = table.join(reduce(DataFrame.unionAll, given), key, "left_anti").select(*table.columns)
+        self.replace(name, rest if changed is None else rest.unionByName(changed.select(*table.columns)))
+
     def truncate(self, name: str) -> None:
         """Make the table empty (a new, empty version)."""
         schema = TABLES[name]
