@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ticketyard import warehouse
 from ticketyard.operators.key_filter import rows_with_keys
 from ticketyard.operators.quality import stale_report_periods
 from ticketyard.operators.staging import normalized
@@ -185,3 +186,25 @@ def test_stale_periods_are_regenerated_together(spark):
     table = wh.table("reportes_resumen").collect()
     assert len({r.id_reporte for r in table}) == len(table) == len(rows) + sum((r["fecha_inicio"], r["fecha_fin"]) not in stale for r in reports)
     assert stale_report_periods(wh.table("reportes_resumen"), wh.table("fact_support_tickets").withColumn("fecha_creacion", F.least("fecha_creacion", F.lit(NOW)))).count() == 0
+
+
+def test_a_change_rewrites_only_its_partition(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "PART_ROWS", 10)
+    wh = given(spark, "parts", canales=[{"id_canal": i, "channel_name": f"c{i}"} for i in range(50)])
+
+    def files():
+        rows = spark.read.parquet(wh.root + "/canales/all").select("part", F.input_file_name().alias("file")).distinct()
+        return {r.part: r.file for r in rows.collect()}
+
+    row = spark.createDataFrame([(12, "new", None)], TABLES["canales"])
+    wh.update("canales", row)
+    before = files()
+    wh.update("canales", row.withColumn("channel_name", F.lit("newer")), spark.createDataFrame([(13,)], "id_canal long"))
+    after = files()
+    assert {p for p in before if before[p] != after[p]} == {1} and set(after) == set(range(5))
+    wh.update("canales", removed=spark.range(20, 30).withColumnRenamed("id", "id_canal"))
+    wh.append("canales", spark.createDataFrame([(70, "added", None)], TABLES["canales"]))
+    expected = {i: f"c{i}" for i in range(50) if i // 10 != 2 and i != 13} | {12: "newer", 70: "added"}
+    assert {r.id_canal: r.channel_name for r in wh.table("canales").collect()} == expected
+    wh.truncate("canales")
+    assert wh.table("canales").count() == 0

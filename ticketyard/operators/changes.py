@@ -348,26 +348,18 @@ def refused(evaluated: DataFrame, spec: ChangeSpec) -> DataFrame:
     )
 
 
-def applied_table(evaluated: DataFrame, base: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """The table after the accepted changes: untouched rows as they were;
-    touched rows with the values of their last accepted update, unless an
-    accepted delete removed them."""
+def applied_rows(evaluated: DataFrame, base: DataFrame, spec: ChangeSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows that accepted changes leave different, with the values of their
+    last accepted update, and the ids of the rows that they delete."""
     accepted = evaluated.where(F.col("accepted"))
     order = F.struct(*[F.col(c) for c in ORDER])
-    per_row = accepted.groupBy("_target").agg(
-        F.max(F.when(F.col("operacion") == "DELETE", F.lit(True))).alias("_deleted"),
+    per_row = accepted.groupBy(F.col("_target").alias(spec.id_col)).agg(
+        F.max(F.col("operacion") == "DELETE").alias("_deleted"),
         F.max_by(
             F.struct(*[F.col(f"new_{c}").alias(c) for c in spec.fields]),
             F.when(F.col("operacion") == "UPDATE", order),
         ).alias("_last"),
-        F.count_if(F.col("operacion") == "UPDATE").alias("_updates"),
     )
-    touched = base.join(per_row, base[spec.id_col] == per_row["_target"], "left")
-    keep = touched.where(F.col("_deleted").isNull())
-    cols = []
-    for c in base.columns:
-        if c in spec.fields:
-            cols.append(F.when(F.col("_updates") > 0, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return keep.select(*cols)
+    touched = base.join(per_row.where("not _deleted"), spec.id_col)
+    changed = touched.select(*[F.col(f"_last.{c}" if c in spec.fields else c) for c in base.columns])
+    return changed, per_row.where("_deleted").select(spec.id_col)

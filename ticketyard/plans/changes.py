@@ -1,8 +1,8 @@
 """Jobs that apply requested row changes and write their audit rows.
 
-The changed table is written as a new version (never over the files being
-read), the audit rows are appended to ``control_procesos`` and refused
-requests go to a side output with the rules that they break."""
+Changed rows are written in place of the old ones, the audit rows are appended
+to ``control_procesos`` and refused requests go to a side output with the rules
+that they break."""
 
 from __future__ import annotations
 
@@ -27,8 +27,9 @@ def apply_changes(wh: Warehouse, spec: ch.ChangeSpec, requests: DataFrame) -> tu
     agentes = wh.table("agentes") if spec is ch.TICKET_CHANGES else None
     evaluated = stored(ch.evaluate(requests, base, spec, fact, agentes), "evaluated")
     after = current_max(wh.table("control_procesos"), "id_proceso")
-    rows = ch.audit_rows(evaluated, spec, after).checkpoint()
-    wh.replace(spec.table, ch.applied_table(evaluated, base, spec))
+    rows = stored(ch.audit_rows(evaluated, spec, after), "audit")
+    changed, deleted = ch.applied_rows(evaluated, base, spec)
+    wh.update(spec.table, stored(changed, "changed"), stored(deleted, "deleted"))
     wh.append("control_procesos", rows.drop("change_id"))
     ch.refused(evaluated, spec).write.mode("append").parquet(f"{wh.scratch('refused_changes')}/{spec.table}")
     return rows, evaluated
@@ -68,8 +69,7 @@ def audit_ticket_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_ticket_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after the requested ticket changes, read back from its
-    new version."""
+    """The fact table after the requested ticket changes."""
     wh = Warehouse.for_run(spark, folder, "ticket-changes")
     apply_changes(wh, ch.TICKET_CHANGES, ch.ticket_requests(wh.table("ticket_changes")))
     return wh.table("fact_support_tickets")

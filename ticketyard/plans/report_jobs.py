@@ -18,6 +18,7 @@ from ticketyard.plans.reporting import REPORT_END, REPORT_START
 from ticketyard.schemas import STAGING_TEXT_FIELDS
 from ticketyard.session import as_timestamp
 from ticketyard.sources.export_files import parsed_records
+from ticketyard.sources.intermediate import stored
 from ticketyard.warehouse import Warehouse
 
 INVALID_RANGE = -20020
@@ -41,16 +42,16 @@ def same_period(start: dt.datetime, end: dt.datetime):
 def replace_period(wh: Warehouse, start, end, run_time) -> DataFrame:
     """Remove the stored rows with exactly these bounds (even when the new
     result is empty) and add the fresh summary; overlapping periods stay.
-    Writes the next version of ``reportes_resumen`` and returns it."""
+    Returns ``reportes_resumen`` as it is then."""
     s, e, t = _midnight(start), _midnight(end), as_timestamp(run_time)
-    stored = wh.table("reportes_resumen")
-    keep = stored.where(~same_period(s, e))
+    old = wh.table("reportes_resumen")
     fresh = reports.summary_report(
         wh.table("fact_support_tickets"), wh.table("categorias"), wh.table("canales"),
         wh.table("agentes"), s, e,
     ).withColumn("fecha_generacion", wall_time(t))
-    numbered = with_dense_ids(fresh, "id_reporte", current_max(stored, "id_reporte"), reports.LABELS)
-    wh.replace("reportes_resumen", keep.unionByName(numbered.select(*stored.columns)))
+    numbered = with_dense_ids(fresh, "id_reporte", current_max(old, "id_reporte"), reports.LABELS)
+    outdated = old.where(same_period(s, e)).select("id_reporte")
+    wh.update("reportes_resumen", stored(numbered.select(*old.columns), "summary"), stored(outdated, "outdated"))
     return wh.table("reportes_resumen")
 
 
@@ -94,11 +95,10 @@ def csv_batch_load(wh: Warehouse, lines: DataFrame, load_time, start=REPORT_STAR
     accepted = parsed.where(F.size("reasons") == 0).select(
         *STAGING_TEXT_FIELDS, "row_number", wall_time(t).alias("load_timestamp")
     )
-    # A load that failed has left its records in staging: they are staged anew, not twice.
+    # A load that failed has left its records in staging, where they wait already.
     record = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in (*STAGING_TEXT_FIELDS, "row_number")])
-    waiting = wh.table("support_raw").withColumn("_record", record)
-    others = waiting.join(accepted.select(record.alias("_record")), "_record", "left_anti").drop("_record")
-    wh.replace("support_raw", others.unionByName(accepted))
+    waiting = wh.table("support_raw").select(record.alias("_record"))
+    wh.append("support_raw", stored(accepted.withColumn("_record", record).join(waiting, "_record", "left_anti").drop("_record"), "accepted"))
     staging = normalized(wh.table("support_raw"))
     loading.model_load_run(wh, staging, t)
     wh.truncate("support_raw")

@@ -4,7 +4,7 @@ Both keep every row however late it arrives, so they run without a
 watermark in complete mode; their state is one counter per (month,
 channel) or (hour, table, operation), bounded by the time span and the
 vocabularies, not by the number of rows. Each micro-batch's complete result
-is written as the next version of a result table in the warehouse."""
+is written as the new content of a result table in the warehouse."""
 
 from __future__ import annotations
 

@@ -1,17 +1,11 @@
-"""A warehouse of Parquet tables under one root folder.
-
-Each table is a folder ``<root>/<name>`` holding numbered versions
-``v=<n>``. Appends add files to the current version with Spark's append
-writer; a replacement (a truncate, a period refresh, applied row changes)
-writes the next version, so a job never overwrites the files it is reading
-and nothing is deleted. A version counts once Spark's commit has written its
-``_SUCCESS`` marker.
-
-A warehouse may start from a folder of read-only ``<name>.parquet`` tables
-(``seed``): until a table is first written, reads go to the seed. The first
-append creates a version that holds only the new rows and, before it, a marker
-``seeded-<n>`` beside it, meaning "the seed rows, then these": appends never
-copy the seed. A replacement writes a full version without the marker.
+"""Where a job's tables lie, and Spark's own writes to them.
+
+A job may start from a folder of read-only tables (``seed``). New rows go to a
+folder of their own beside them (``<root>/<name>/added``), and the table is both
+together. The first change of stored rows writes the table once to
+``<root>/<name>/all``, partitioned by ranges of its id. From then on a change
+reads and overwrites only the partitions that hold the changed ids, by Spark's
+dynamic partition overwrite. Nothing outside ``root`` is written.
 """
 
 from __future__ import annotations
@@ -20,18 +14,24 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ticketyard.schemas import TABLES
 from ticketyard.session import new_run_folder
 from ticketyard.sources.tables import read_table
 
+PART_ROWS = 1_000_000
+
+
+def _with_part(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("part", LongType())])
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
-        self._versions: dict[str, int | None] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, seed: str, label: str = "warehouse") -> "Warehouse":
@@ -39,124 +39,97 @@ class Warehouse:
         from the tables in ``seed``."""
         return cls(spark, new_run_folder(spark, label), seed)
 
-    # -- file system -------------------------------------------------------
+    # -- folders -----------------------------------------------------------
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _list_versions(self, name: str) -> tuple[int | None, int]:
-        """(latest committed version, highest version number seen)."""
-        p, fs = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return None, 0
-        committed, highest = None, 0
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if not (status.isDirectory() and leaf.startswith("v=")):
-                continue
-            try:
-                n = int(leaf[2:])
-            except ValueError:
-                continue
-            highest = max(highest, n)
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker) and (committed is None or n > committed):
-                committed = n
-        return committed, highest
-
-    def _current(self, name: str) -> int | None:
-        if name not in self._versions:
-            self._versions[name] = self._list_versions(name)[0]
-        return self._versions[name]
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version}"
+    def has_folder(self, path: str) -> bool:
+        p, fs = self._fs_path(path)
+        return bool(fs.exists(p))
 
-    # -- reads -------------------------------------------------------------
-    def has_table(self, name: str) -> bool:
-        return self._current(name) is not None or self.seed is not None
+    def _all(self, name: str) -> str:
+        return f"{self.root}/{name}/all"
 
-    def _seed_marker(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/seeded-{version}"
+    def _added(self, name: str) -> str:
+        return f"{self.root}/{name}/added"
 
-    def _has_seed_marker(self, name: str, version: int) -> bool:
-        p, fs = self._fs_path(self._seed_marker(name, version))
-        return bool(fs.exists(p))
+    def scratch(self, label: str) -> str:
+        """A folder inside the warehouse for side outputs of a job."""
+        return f"{self.root}/_{label}"
 
+    # -- reads -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        version = self._current(name)
-        schema = TABLES.get(name)
-        if version is not None:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            own = reader.parquet(self._version_path(name, version))
-            if self.seed is not None and self._has_seed_marker(name, version):
-                return read_table(self.spark, self.seed, name).unionByName(own)
-            return own
-        if self.seed is not None:
-            return read_table(self.spark, self.seed, name)
-        if schema is None:
-            raise KeyError(f"unknown table {name}")
-        return self.spark.createDataFrame([], schema)
+        """The table as it is now. Read it again after a change."""
+        schema, read = TABLES.get(name), self.spark.read
+        if self.has_folder(self._all(name)):
+            if schema is None:
+                return read.parquet(self._all(name)).drop("part")
+            rows = read.schema(_with_part(schema)).parquet(self._all(name)).drop("part")
+            # A partition that has lost all its rows holds one without an id.
+            return rows.where(F.col(rows.columns[0]).isNotNull()) if self._has_ids(name) else rows
+        parts = [read_table(self.spark, self.seed, name)] if self.seed else []
+        if self.has_folder(self._added(name)):
+            parts.append(read.schema(schema).parquet(self._added(name)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     # -- writes ------------------------------------------------------------
+    def _has_ids(self, name: str) -> bool:
+        schema = TABLES.get(name)
+        return schema is not None and isinstance(schema.fields[0].dataType, LongType)
+
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = TABLES.get(name)
-        if schema is None:
-            return df
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df if schema is None else df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the next version of the table."""
-        _, highest = self._list_versions(name)
-        version = highest + 1
-        self._conform(name, df).write.mode("errorifexists").parquet(
-            self._version_path(name, version)
-        )
-        self._versions[name] = version
+    def _parted(self, name: str, df: DataFrame) -> DataFrame:
+        rows = self._conform(name, df)
+        part = F.floor(F.col(rows.columns[0]) / PART_ROWS) if self._has_ids(name) else F.lit(0)
+        return rows.withColumn("part", part.cast("long"))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the table's current version."""
-        version = self._current(name)
-        rows = self._conform(name, df)
-        if version is None and self.seed is not None:
-            # a version over the seed: the new rows and a marker, no copy
-            _, highest = self._list_versions(name)
-            version = highest + 1
-            # marker first: rows that count without it would hide the seed
-            marker, fs = self._fs_path(self._seed_marker(name, version))
-            fs.create(marker, True).close()
-            rows.write.mode("errorifexists").parquet(self._version_path(name, version))
-            self._versions[name] = version
-            return
-        if version is None:
-            self.replace(name, rows)
-            return
-        rows.write.mode("append").parquet(self._version_path(name, version))
+        """Add rows to the table."""
+        if self.has_folder(self._all(name)):
+            self._parted(name, df).write.mode("append").partitionBy("part").parquet(self._all(name))
+        else:
+            self._conform(name, df).write.mode("append").parquet(self._added(name))
 
     def update(self, name: str, changed: DataFrame | None = None, removed: DataFrame | None = None) -> None:
         """Put the rows of ``changed`` in place of those with the same id, the
-        table's first column, and remove the rows whose ids ``removed`` has."""
-        table = self.table(name)
+        table's first column, or add them, and remove the ids that ``removed`` has.
+
+        Both must be stored, and not be read from this table while it changes."""
+        if not self.has_folder(self._all(name)):
+            copy = f"{self.root}/{name}/copy"
+            self._parted(name, self.table(name)).repartition("part").write.mode("overwrite").partitionBy("part").parquet(copy)
+            source, fs = self._fs_path(copy)
+            fs.rename(source, self._fs_path(self._all(name))[0])
+        table = self._parted(name, self.table(name))
         key = table.columns[0]
-        given = [rows.select(key) for rows in (changed, removed) if rows is not None]
-        rest = table.join(reduce(DataFrame.unionAll, given), key, "left_anti").select(*table.columns)
-        self.replace(name, rest if changed is None else rest.unionByName(changed.select(*table.columns)))
+        new = None if changed is None else self._parted(name, changed)
+        ids = reduce(DataFrame.unionAll, [rows.select(F.col(key).cast("long")) for rows in (changed, removed) if rows is not None])
+        # As many values as the table has partitions, at most.
+        touched = [r[0] for r in ids.select(F.floor(F.col(key) / PART_ROWS)).distinct().collect()]
+        if not touched:
+            return
+        rest = self._in_parts(name, touched).join(ids, key, "left_anti").select(*table.columns)
+        empty = self.spark.createDataFrame([(p,) for p in touched], "part long").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields[:-1]], "part")
+        rows = reduce(DataFrame.unionByName, [rest, empty] if new is None else [rest, empty, new])
+        writer = rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(self._all(name))
 
-    def truncate(self, name: str) -> None:
-        """Make the table empty (a new, empty version)."""
-        schema = TABLES[name]
-        self.replace(name, self.spark.createDataFrame([], schema))
+    def _in_parts(self, name: str, parts: list[int]) -> DataFrame:
+        rows = self.spark.read.schema(_with_part(TABLES[name])).parquet(self._all(name))
+        return rows.where(F.col("part").isin(parts) & F.col(rows.columns[0]).isNotNull())
 
-    def has_folder(self, path: str) -> bool:
-        p, fs = self._fs_path(path)
-        return bool(fs.exists(p))
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write the whole table anew, from rows that don't come from itself."""
+        self._parted(name, df).write.mode("overwrite").partitionBy("part").parquet(self._all(name))
 
-    def scratch(self, label: str) -> str:
-        """A folder inside the warehouse for side outputs of a job."""
-        return f"{self.root}/_{label}"
+    def truncate(self, name: str) -> None:
+        """Make the table empty."""
+        self.replace(name, self.spark.createDataFrame([], TABLES[name]))
 
     def append_once(self, label: str, rows: DataFrame) -> None:
         """Add rows to a side output, without those that a stopped run of the
