@@ -32,17 +32,19 @@ def with_dense_ids(
     after: int,
     order_by: list[str | Column],
     buckets: int | None = None,
+    together: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows after+1, after+2, ... .
 
     ``order_by`` should identify a row (e.g. the natural key), which makes
-    the ids repeatable across recomputation."""
+    the ids repeatable across recomputation. Among rows with the same value in
+    the column ``together`` the ids ascend in that order."""
     spark = df.sparkSession
     shared_folder(spark)
     df = df.checkpoint()  # read twice below, computed once
     n_buckets = buckets or _buckets(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    key_hash = F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
+    key_hash = F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in ([F.col(together)] if together else cols)])
     bucket = F.pmod(key_hash, F.lit(n_buckets))
     numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))

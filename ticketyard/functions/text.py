@@ -41,12 +41,21 @@ def text_or_empty(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def day_month_year_time(c: Column | str) -> Column:
-    """Format a timestamp as 'DD-MON-YYYY HH24:MI:SS' with the English month
-    abbreviation in upper case, e.g. '07-AUG-2023 10:00:00'."""
+def _two(part: Column) -> Column:
+    return F.lpad(part.cast("string"), 2, "0")
+
+
+def day_month_year(c: Column | str) -> Column:
+    """Format a date or timestamp as 'DD-MON-YYYY' with the English month
+    abbreviation in upper case, e.g. '07-AUG-2023'."""
     c = F.col(c) if isinstance(c, str) else c
-    two = lambda part: F.lpad(part.cast("string"), 2, "0")
     month = F.element_at(F.array(*map(F.lit, MONTHS)), F.month(c))
-    day = F.concat_ws("-", two(F.day(c)), month, F.lpad(F.year(c).cast("string"), 4, "0"))
-    time = F.concat_ws(":", two(F.hour(c)), two(F.minute(c)), two(F.second(c)))
-    return F.when(c.isNotNull(), F.concat(day, F.lit(" "), time))
+    return F.when(c.isNotNull(), F.concat_ws("-", _two(F.day(c)), month, F.lpad(F.year(c).cast("string"), 4, "0")))
+
+
+def day_month_year_time(c: Column | str, seconds: bool = True) -> Column:
+    """Format a timestamp as 'DD-MON-YYYY HH24:MI:SS', e.g. '07-AUG-2023 10:00:00',
+    or without the seconds."""
+    c = F.col(c) if isinstance(c, str) else c
+    parts = [F.hour(c), F.minute(c), F.second(c)][: 3 if seconds else 2]
+    return F.concat(day_month_year(c), F.lit(" "), F.concat_ws(":", *map(_two, parts)))

@@ -308,10 +308,11 @@ def audit_message(spec: ChangeSpec) -> Column:
 
 def audit_rows(evaluated: DataFrame, spec: ChangeSpec, after_id: int) -> DataFrame:
     """Audit rows (with change_id) for the accepted changes, ids numbered
-    after ``after_id`` in change order."""
+    after ``after_id``, in change order for each changed row."""
     accepted = evaluated.where(F.col("accepted"))
     rows = accepted.select(
         "change_id",
+        "_target",
         F.lit(spec.audit_name).alias("nombre_tabla"),
         F.lit(1).cast("long").alias("filas_afectadas"),
         "operacion",
@@ -321,7 +322,7 @@ def audit_rows(evaluated: DataFrame, spec: ChangeSpec, after_id: int) -> DataFra
         audit_message(spec).alias("mensaje"),
         F.lit("EXITOSO").alias("estado"),
     )
-    numbered = with_dense_ids(rows, "id_proceso", after_id, ["fecha_proceso", "change_id"])
+    numbered = with_dense_ids(rows, "id_proceso", after_id, ["fecha_proceso", "change_id"], together="_target")
     return numbered.select(
         "change_id", "id_proceso", "nombre_tabla", "filas_afectadas", "operacion", "fecha_proceso",
         "usuario_proceso", "fecha_carga_parametro", "mensaje", "estado",

@@ -4,12 +4,15 @@ the end-to-end CSV load that finishes with a refresh."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import current_max, with_dense_ids
+from ticketyard.functions.parse import parse_day_first_date
+from ticketyard.functions.text import day_month_year, day_month_year_time, shortest_decimal, text_or_empty
 from ticketyard.operators import reports
 from ticketyard.operators.staging import normalized
 from ticketyard.plans import loading
@@ -19,6 +22,7 @@ from ticketyard.schemas import STAGING_TEXT_FIELDS
 from ticketyard.session import as_timestamp
 from ticketyard.sources.export_files import parsed_records
 from ticketyard.sources.intermediate import stored
+from ticketyard.sources.tables import TableSet
 from ticketyard.warehouse import Warehouse
 
 INVALID_RANGE = -20020
@@ -110,3 +114,39 @@ def support_csv_load(spark: SparkSession, folder: str, load_time=DEFAULT_LOAD_TI
     wh = Warehouse.for_run(spark, folder, "csv-load")
     wh.truncate("support_raw")  # staging starts empty
     return csv_batch_load(wh, wh.table("support_lines"), load_time)
+
+
+def load_report_lines(tables: TableSet, start: str, end: str) -> DataFrame:
+    """(line_no, line): the text that operators read after a load, for a period
+    given as day-month-year text. It lists the batches that were staged in office
+    hours, the size of the period's summary and the system statistics."""
+    spark = tables.spark
+    days = spark.range(1).select(parse_day_first_date(F.lit(start)).alias("s"), parse_day_first_date(F.lit(end)).alias("e"))
+    s, e = days.first()
+    at = F.col("load_timestamp")
+    batches = tables["support_raw"].select("load_timestamp").distinct().where((F.weekday(at) < 5) & F.hour(at).between(8, 18))
+    accepted = batches.select(F.lit(0).alias("part"), at.cast("string").alias("place"), F.concat(F.lit("Fecha validada correctamente: "), day_month_year_time(at, seconds=False)).alias("line"))
+    summary = reports.summary_report(*[tables[t] for t in ("fact_support_tickets", "categorias", "canales", "agentes")], s, e)
+    period = days.select(F.explode(F.array(F.concat(F.lit("Inicio: "), day_month_year("s")), F.concat(F.lit("Fin: "), day_month_year("e")))).alias("line"))
+    size = summary.agg(F.concat(F.lit("Reporte generado: "), F.count("*"), F.lit(" registros")).alias("line"))
+    statistics = reports.system_statistics({name: tables[name] for name in [t for _, t in reports.DIMENSION_LABELS] + ["fact_support_tickets"]})
+    entity = F.concat(F.lit("  "), F.rpad("entidad", 20, " "), F.lit(": "), F.lpad(F.col("total").cast("string"), 8, " "))
+    place = F.array_position(F.array(*[F.lit(label) for label, _ in reports.DIMENSION_LABELS]), F.col("entidad"))
+    sizes = statistics.where(place > 0).select(F.lit(3).alias("part"), place.cast("string").alias("place"), entity.alias("line"))
+    labels = {"Total Tickets: ": "total_tickets", "CSAT Promedio: ": "csat_promedio", "Precio Promedio: $": "precio_promedio"}
+    values = [F.struct(F.lit(i).alias("place"), F.concat(F.lit(label), text_or_empty(shortest_decimal(c))).alias("line")) for i, (label, c) in enumerate(labels.items())]
+    totals = reports.ticket_statistics(tables["fact_support_tickets"]).select(F.lit(4).alias("part"), F.inline(F.array(*values)))
+    parts = [
+        accepted, period.select(F.lit(1).alias("part"), F.when(F.col("line").startswith("Fin"), "2").otherwise("1").alias("place"), "line"),
+        size.select(F.lit(2).alias("part"), F.lit("").alias("place"), "line"), sizes, totals.withColumn("place", F.col("place").cast("string")),
+    ]
+    # One row for each batch and a dozen others: few enough to be numbered together.
+    return reduce(DataFrame.unionByName, parts).select(F.expr("row_number() over (order by part, place)").cast("long").alias("line_no"), "line")
+
+
+def printed_load_report(spark: SparkSession, folder: str, start="01-01-2023", end="31-12-2025") -> DataFrame:
+    """Write the load report to one text file and return its lines."""
+    wh = Warehouse.for_run(spark, folder, "load-report")
+    lines = stored(load_report_lines(TableSet(spark, folder), start, end), "lines")
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(wh.scratch("load_report"))
+    return lines

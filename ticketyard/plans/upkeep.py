@@ -163,3 +163,18 @@ def refresh_stale_reports(spark: SparkSession, folder: str, run_time=DEFAULT_LOA
     wh = Warehouse.for_run(spark, folder, "refresh-reports")
     stale = quality.stale_report_periods(wh.table("reportes_resumen"), wh.table("fact_support_tickets"))
     return replace_periods(wh, stored(stale.select("fecha_inicio", "fecha_fin"), "stale"), as_timestamp(run_time))
+
+
+# -- all together --------------------------------------------------------------
+def nightly_refresh(spark: SparkSession, folder: str, run_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """The nightly run: merge repeated cities, load all waiting batches, take over
+    corrections of tickets and agents, and regenerate every stored report whose
+    period is valid. Returns the new report rows."""
+    wh, now = Warehouse.for_run(spark, folder, "nightly"), as_timestamp(run_time)
+    merge_cities(wh, now)
+    staging = loading.load_staging_table(wh)
+    loading.load_backlog(wh, staging)
+    refresh_tickets(wh, staging, now)
+    refresh_agents(wh, staging, now)
+    periods = quality.stored_periods(wh.table("reportes_resumen")).select("fecha_inicio", "fecha_fin")
+    return replace_periods(wh, stored(periods, "periods"), now)
