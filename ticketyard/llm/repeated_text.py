@@ -184,27 +184,44 @@ def _contexts(length: int, shards: int):
         found = list(_found(texts, copies, length))
         values, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *[x[1] for x in found]]), return_counts=True)
         shared = np.union1d(shared, values[counts > 1])
-        hashes, docs, starts, parts = [], [], [], []
+        hashes, docs, starts, parts, seen, repeated = [], [], [], [], set(), []
         for own, anchor, low, high, doc, begin in found:
             keep = np.flatnonzero(np.isin(anchor, shared))
             raw = own.tobytes()
-            parts += [raw[a : b + length] for a, b in zip(low[keep].tolist(), high[keep].tolist())]
+            first = np.ones(len(keep), dtype=bool)
+            for i, (a, b) in enumerate(zip(low[keep].tolist(), high[keep].tolist())):
+                part = raw[a : b + length]
+                if part in seen:
+                    first[i] = False
+                else:
+                    seen.add(part)
+                    parts.append(part)
+            # Texts come in document order, so these contexts repeat an earlier one whatever other chunks hold.
+            later, keep = keep[~first], keep[first]
+            repeated.append(np.stack((doc[later], (low - begin)[later], (high - begin)[later] + length), axis=1))
             hashes.append(anchor[keep])
             docs.append(doc[keep])
             starts.append((low - begin)[keep])
         none = np.zeros(0, dtype=np.int64)
         hashes, docs, starts = np.concatenate([none.astype(np.uint64), *hashes]), np.concatenate([none, *docs]), np.concatenate([none, *starts])
         at = pa.array(docs)
-        return pa.table({
-            "shard": pa.array((hashes % np.uint64(shards)).astype(np.int64)), "anchor": pa.array(hashes.view(np.int64)), "chunk": pa.array(np.full(len(docs), key[0].as_py())),
+        chunk = key[0].as_py()
+        rows = pa.table({
+            "shard": pa.array((hashes % np.uint64(shards)).astype(np.int64)), "anchor": pa.array(hashes.view(np.int64)), "chunk": pa.array(np.full(len(docs), chunk)),
             "doc": at, "doc_id": texts["doc_id"].take(at), "text_key": texts["text_key"].take(at), "start": pa.array(starts), "part": pa.array(parts, pa.binary()),
         })
+        spans = np.concatenate([np.zeros((0, 3), dtype=np.int64), *repeated])
+        # One row without a document carries the chunk's own repeats.
+        passed = {"shard": chunk % shards, "anchor": 0, "chunk": chunk, "doc": -1, "doc_id": 0, "text_key": 0, "start": 0, "part": spans.astype(np.int64).tobytes()}
+        return pa.concat_tables([rows, pa.Table.from_pylist([passed] if len(spans) else [], rows.schema)])
 
     return run
 
 
 def _repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
+        has_document = pc.greater_equal(table["doc"], 0)
+        passed, table = table.filter(pc.invert(has_document)), table.filter(has_document)
         anchor, chunk, doc, start = (table[c].to_numpy() for c in ("anchor", "chunk", "doc", "start"))
         order = np.lexsort((start, table["text_key"].to_numpy(), table["doc_id"].to_numpy()))
         place = np.empty(len(order), dtype=np.int64)
@@ -218,10 +235,10 @@ def _repeats(length: int):
         if later:
             rows = np.array(later)
             spans.append(np.stack((rows, start[rows], start[rows] + np.array([len(parts[r]) for r in later])), axis=1))
-        rest = np.array(list(first.values()))
+        rest = np.array(list(first.values()), dtype=np.int64)
         rest = rest[np.argsort(anchor[rest], kind="stable")]
         bounds = np.flatnonzero(np.concatenate(([True], anchor[rest][1:] != anchor[rest][:-1], [True])))
-        groups = [rest[a:b] for a, b in zip(bounds, bounds[1:])]
+        groups = [rest[a:b] for a, b in zip(bounds, bounds[1:]) if len(rest)]
         batch, size = [], 0
         removed = []
         for group in groups:
@@ -241,10 +258,9 @@ def _repeats(length: int):
         packed = np.stack((doc[spans[:, 0]], spans[:, 1], spans[:, 2]), axis=1)[by]
         chunks, bounds = np.unique(owner[by], return_index=True)
         bounds = [*bounds.tolist(), len(by)]
-        return pa.table({
-            "to": pa.array(chunks, pa.int64()), "id": pa.nulls(len(chunks), pa.int64()), "key": pa.nulls(len(chunks), pa.int64()),
-            "data": pa.array([packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-        })
+        to = chunks.tolist() + passed["chunk"].to_pylist()
+        data = [packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:])] + passed["part"].to_pylist()
+        return pa.table({"to": pa.array(to, pa.int64()), "id": pa.nulls(len(to), pa.int64()), "key": pa.nulls(len(to), pa.int64()), "data": pa.array(data, pa.binary())})
 
     return run
 
