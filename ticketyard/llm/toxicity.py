@@ -190,7 +190,7 @@ def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 4,
                 for column, ((_, begins), values) in enumerate(zip(runs, own[1:]), 2):
                     x[:-1, column] = np.maximum.reduceat(values, begins)
             n = len(_windows(before)[0])
-            inputs.append(x)
+            inputs.append(x.astype(np.float16))
             starts.append(total + np.arange(n) * STEP)
             ends.append(np.full(n, total + len(slots)))
             owner.append(np.full(n, i))
@@ -198,7 +198,7 @@ def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, rounds: int = 4,
     if inputs and 0 < labels.sum() < len(labels):
         x, starts, ends, owner = (np.concatenate(a) for a in (inputs, starts, ends, owner))
         # Places behind a text's last word show its row of zeros.
-        windows = lambda chosen: x[np.minimum(starts[chosen, None] + np.arange(WINDOW), ends[chosen, None])]
+        windows = lambda chosen: x[np.minimum(starts[chosen, None] + np.arange(WINDOW), ends[chosen, None])].astype(np.float32)
         weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) ** 0.5
         begins = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         for turn in range(rounds):
