@@ -56,7 +56,8 @@ def drop_common_lines(documents: DataFrame, min_length: int = 40, min_documents:
     common = stored(counts.where(F.col("documents") >= min_documents).select("high", "low", "keeper"), "common-lines")
     lost = keys.join(common, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     positions = lost.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.array_sort(F.collect_set("position")).alias("dropped"))
-    positions = stored(positions, "dropped-lines")
+    # Positions are small beside texts: hashing them spares holding and sorting texts.
+    positions = stored(positions, "dropped-lines").hint("shuffle_hash")
     joined = texts.join(positions, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
     # As rows of an inner table the lines are split once, not once for each use.
     split = joined.select("doc_id", "text", "dropped", F.inline(F.array(F.struct(F.split("text", "\n").alias("lines")))))
