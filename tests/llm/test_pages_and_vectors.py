@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 from collections import Counter
 
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 from ticketyard.llm.code_search import nearest_codes, sign_code
 from ticketyard.llm.near_vectors import near_vectors
 from ticketyard.llm.page_text import extract_text
-from ticketyard.llm.web_archives import archive_pages
+from ticketyard.llm.web_archives import INFLATED, _Inflated, archive_pages
 
 PAGE = (
     '<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><nav><ul><li>Menu</ul></nav>'
@@ -36,6 +38,15 @@ def test_archives_return_every_payload(spark):
     assert archive_pages(pages.limit(0)).count() == 0
 
 
+def test_archives_inflate_in_bounded_pieces():
+    content = bytes(50 << 20) + b"end\r\n"
+    archive = _Inflated(io.BytesIO(gzip.compress(content) + gzip.compress(b"next\r\n")))
+    assert archive.fill() and len(archive.held) <= INFLATED
+    assert archive.until(b"\r\n") == content
+    assert archive.take(6) == b"next\r\n"
+    assert archive.until(b"\r\n") is None
+
+
 def test_pages_keep_the_article_alone(spark):
     rows = [(i, f"http://host/{i}", PAGE.replace("{n}", str(i))) for i in range(3)] + [(7, None, None), (8, "http://other", "plain <b>text"), (9, "http://host/9", "<p>short</p>")]
     found = dict(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())

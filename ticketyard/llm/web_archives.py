@@ -26,6 +26,7 @@ from ticketyard.sources.intermediate import stored
 from ticketyard.session import new_run_folder
 
 BLOCK = 1 << 20
+INFLATED = 4 << 20
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
@@ -94,12 +95,13 @@ class _Inflated:
         self.source, self.inflate, self.held = source, zlib.decompressobj(31), bytearray()
 
     def fill(self) -> bool:
-        piece = self.inflate.unused_data if self.inflate.eof else b""
+        """Inflate at most INFLATED bytes more; False at the end of the file."""
+        piece = self.inflate.unused_data if self.inflate.eof else self.inflate.unconsumed_tail
         if self.inflate.eof:
             self.inflate = zlib.decompressobj(31)
         piece = piece or self.source.read(BLOCK)
         if piece:
-            self.held += self.inflate.decompress(piece)
+            self.held += self.inflate.decompress(piece, INFLATED)
         return bool(piece)
 
     def until(self, mark: bytes) -> bytes | None:
