@@ -72,15 +72,17 @@ def csat_prediction(fact: DataFrame, seed: int = 42, holdout: float = 0.2) -> tu
     """Predict the score of tickets without one.
 
     A random forest (Spark ML, trained on the executors) is fitted on
-    tickets with a 1-5 score after a seeded 20% hold-out. Returns (predictions,
-    metrics with the held-out accuracy and that of the most frequent score)."""
+    tickets with a 1-5 score but for a share held out by a hash of their ids, so
+    that the split doesn't depend on partitions. Returns (predictions, metrics
+    with the held-out accuracy and that of the most frequent score)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
 
     data = _features(fact)
     scored = data.where(F.col("csat_score").between(1, 5)).withColumn("label", F.col("csat_score").cast("double"))
-    train, held = scored.randomSplit([1 - holdout, holdout], seed=seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), "id_ticket"), F.lit(1000))
+    train, held = scored.where(place >= holdout * 1000), scored.where(place < holdout * 1000)
 
     stages = [
         StringIndexer(inputCol="agent_shift", outputCol="shift_ix", handleInvalid="keep"),
