@@ -4,18 +4,23 @@ Both keep every row however late it arrives, so they run without a
 watermark in complete mode; their state is one counter per (month,
 channel) or (hour, table, operation), bounded by the time span and the
 vocabularies, not by the number of rows. Each micro-batch's complete result
-is written as the new content of a result table in the warehouse."""
+is written as the new content of a result table in the warehouse. A micro-batch
+takes waiting files up to a total size, so that many small files don't cost a
+result each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketyard.functions.parse import parse_day_first_timestamp
 from ticketyard.functions.text import empty_as_null
 from ticketyard.schemas import AUDIT, STAGING
 from ticketyard.warehouse import Warehouse
 
+BATCH_BYTES = 256 << 20
+
 
 def arrivals_by_month(staging: DataFrame) -> DataFrame:
     """Staged rows per order month (typed as in the ticket load) and
@@ -37,6 +42,10 @@ def activity_by_hour(audit_rows: DataFrame) -> DataFrame:
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "nombre_tabla", "operacion", "events")
 
 
+def _arriving(spark: SparkSession, schema: StructType, source: str) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+
 def _run_complete(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         wh.replace(table, batch)
@@ -51,10 +60,8 @@ def _run_complete(agg: DataFrame, wh: Warehouse, table: str, checkpoint: str):
 
 
 def start_arrivals_monitor(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str):
-    stream = spark.readStream.schema(STAGING).option("maxFilesPerTrigger", 1).parquet(source)
-    return _run_complete(arrivals_by_month(stream), wh, "ticket_arrivals_by_month", checkpoint)
+    return _run_complete(arrivals_by_month(_arriving(spark, STAGING, source)), wh, "ticket_arrivals_by_month", checkpoint)
 
 
 def start_activity_monitor(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str):
-    stream = spark.readStream.schema(AUDIT).option("maxFilesPerTrigger", 1).parquet(source)
-    return _run_complete(activity_by_hour(stream), wh, "audit_activity_windows", checkpoint)
+    return _run_complete(activity_by_hour(_arriving(spark, AUDIT, source)), wh, "audit_activity_windows", checkpoint)
