@@ -94,6 +94,18 @@ def _fail_if_rejected(rejected: DataFrame, what: str, on_error: str) -> None:
         raise LoadError(f"{what}: rows rejected ({', '.join(first[0]['reasons'])})")
 
 
+def _log_failure(audit: AuditWriter, load_time: dt.datetime, error: str) -> None:
+    audit.write(
+        nombre_tabla=PIPELINE_AUDIT_NAME,
+        filas_afectadas=0,
+        operacion="INSERT",
+        fecha_proceso=load_time,
+        fecha_carga_parametro=None,
+        mensaje=error,
+        estado=FAILED,
+    )
+
+
 def load_dimension(
     wh: Warehouse,
     staging: DataFrame,
@@ -199,15 +211,7 @@ def model_load_run(
     except Exception as exc:  # the run logs any failure, then re-raises it
         result.ok = False
         result.error = str(exc)[:500]
-        audit.write(
-            nombre_tabla=PIPELINE_AUDIT_NAME,
-            filas_afectadas=0,
-            operacion="INSERT",
-            fecha_proceso=t,
-            fecha_carga_parametro=None,
-            mensaje=result.error,
-            estado=FAILED,
-        )
+        _log_failure(audit, t, result.error)
         if raise_on_failure:
             result.audit = audit.frame()
             raise
@@ -231,13 +235,28 @@ class BacklogLoad:
     audit: DataFrame
 
 
-def load_backlog(wh: Warehouse, staging: DataFrame) -> BacklogLoad:
+def load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None = None) -> BacklogLoad:
     """Load all waiting batches in one pass, with the result of a model load run
     for each load_timestamp after another.
 
     Every row of a batch is judged by its batch alone, so the first batch that can
     insert an id or a name is found for all of them at once. New rows carry the
-    load time of that batch; the audit log gets the rows of one run a batch."""
+    load time of that batch; the audit log gets the rows of one run a batch.
+
+    ``loads`` names the load_timestamps if some of them may have no rows. They must
+    belong to these loads alone: agents created at one of them are taken for
+    members that a stopped run has inserted, unknown to earlier batches. A failure
+    is then logged at the first of them."""
+    if loads is None:
+        return _load_backlog(wh, staging, None)
+    try:
+        return _load_backlog(wh, staging, loads)
+    except Exception as exc:  # logged, then raised again
+        _log_failure(AuditWriter(wh), loads.agg(F.min("load_timestamp")).first()[0], str(exc)[:500])
+        raise
+
+
+def _load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None) -> BacklogLoad:
     members, steps = {}, []
     for spec in dims.DIMENSIONS:
         dim = wh.table(spec.table)
@@ -253,6 +272,9 @@ def load_backlog(wh: Warehouse, staging: DataFrame) -> BacklogLoad:
         steps.append((spec.audit_name, spec.audit_message, members[spec.table]))
     fates = stored(tk.batch_fates(staging, wh.table("fact_support_tickets"), wh.table("clientes").unionByName(members["clientes"])), "fates")
     agents = wh.table("agentes").withColumn("known_since", F.lit(None).cast("timestamp_ntz"))
+    if loads is not None:
+        own = loads.select(F.col("load_timestamp").alias("own"))
+        agents = wh.table("agentes").join(F.broadcast(own), F.col("fecha_creacion") == F.col("own"), "left").withColumnRenamed("own", "known_since")
     agents = agents.unionByName(members["agentes"].withColumn("known_since", F.col("fecha_creacion")))
     lookups = [wh.table(t).unionByName(members[t]) for t in ("productos", "categorias", "canales")]
     inserting = fates.where(F.col("load_timestamp") == F.col("inserted_at"))
@@ -272,7 +294,7 @@ def load_backlog(wh: Warehouse, staging: DataFrame) -> BacklogLoad:
     # One row for each batch and step, and the one that closes a run.
     labels = [(i, name, message) for i, (name, message, _) in enumerate(steps)] + [(len(steps), PIPELINE_AUDIT_NAME, PIPELINE_OK_MESSAGE)]
     named = F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(n).alias("nombre_tabla"), F.lit(m).cast("string").alias("mensaje")) for i, n, m in labels]))
-    log = staging.select("load_timestamp").distinct().select("load_timestamp", named).join(inserted, ["load_timestamp", "step"], "left")
+    log = (staging if loads is None else loads).select("load_timestamp").distinct().select("load_timestamp", named).join(inserted, ["load_timestamp", "step"], "left")
     log = log.select(
         "step", "nombre_tabla", F.coalesce("n", F.lit(0)).alias("filas_afectadas"), F.lit("INSERT").alias("operacion"), F.col("load_timestamp").alias("fecha_proceso"),
         F.lit(acting_user(wh.spark)).alias("usuario_proceso"), F.col("load_timestamp").alias("fecha_carga_parametro"), "mensaje", F.lit(OK).alias("estado"),
