@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import BATCH_1, BATCH_2, LOAD_1, LOAD_2, staging_frame
+from ticketyard.functions.ids import stored_with_ids
 from ticketyard.operators import reports
 from ticketyard.operators.staging import normalized
 from ticketyard.plans import loading
@@ -110,3 +111,10 @@ def test_fail_mode_logs_error_and_keeps_finished_steps(spark):
     assert [r.nombre_tabla for r in log][-1] == "PIPELINE_GENERAL"
     assert log[-1].estado == "ERROR" and log[-1].fecha_carga_parametro is None
     assert wh.table("agentes").count() == 1 and wh.table("fact_support_tickets").count() == 0
+
+
+def test_ids_by_place_are_dense(spark):
+    rows = stored_with_ids(spark.range(100, 150).select(F.col("id").alias("n")).repartition(7), "id", 20)
+    found = rows.collect()
+    assert sorted(r.id for r in found) == list(range(21, 71)) and sorted(r.n for r in found) == list(range(100, 150))
+    assert [tuple(r) for r in rows.orderBy("id").collect()] == sorted(tuple(r) for r in found)

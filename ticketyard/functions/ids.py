@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticketyard.session import shared_folder
+from ticketyard.sources.intermediate import stored
 
 
 def current_max(df: DataFrame, id_col: str) -> int:
@@ -65,3 +66,16 @@ def with_dense_ids(
         .withColumn(id_col, (F.lit(after) + F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset")
     )
+
+
+def stored_with_ids(df: DataFrame, id_col: str, after: int) -> DataFrame:
+    """Store the rows and number them after+1, after+2, ... by their places in the
+    stored files. Wide rows are written once and never shuffled for it; which row
+    gets which id depends on how they were partitioned."""
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    placed = stored(df, id_col).select("*", *place)
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_file").agg(F.count("*").alias("_size")).select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # one row for each file
+    numbered = placed.join(F.broadcast(offsets), "_file")
+    return numbered.select((F.lit(after + 1) + F.col("_offset") + F.col("_row")).cast("long").alias(id_col), *df.columns)

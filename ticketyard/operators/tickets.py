@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import with_dense_ids
@@ -34,7 +35,6 @@ from ticketyard.functions.parse import (
 from ticketyard.functions.text import too_wide
 from ticketyard.operators.key_filter import rows_with_keys
 from ticketyard.schemas import MODEL_WIDTHS, STAGING_TEXT_FIELDS
-from ticketyard.sources.intermediate import stored
 
 TIME_FIELDS = ["order_date_time", "issue_reported_at", "issue_responded"]
 
@@ -84,17 +84,17 @@ def city_lookup(clientes: DataFrame) -> DataFrame:
     )
 
 
+def _apart() -> Column:
+    """Keeps rows without an id from forming one large group."""
+    return F.when(F.col("unique_id").isNull(), F.col("row_number"))
+
+
 def assess_candidates(cands: DataFrame, clientes: DataFrame, per_batch: bool = False) -> DataFrame:
     """Candidates with typed ``t_`` columns, the resolved city id and
     ``reasons`` (an empty array for an insertable row). ``per_batch`` judges each
     load_timestamp alone, so that an id may come again in another batch."""
     together = ["unique_id", "load_timestamp"] if per_batch else ["unique_id"]
-    id_counts = (
-        cands.where(F.col("unique_id").isNotNull())
-        .groupBy(*together)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    with_counts = cands.join(id_counts, together, "left")
+    with_counts = cands.withColumn("_copies", F.count("unique_id").over(Window.partitionBy(*together, _apart())))
     with_city = with_counts.join(city_lookup(clientes), "customer_city", "left")
     typed = with_typing(with_city)
     reasons = [
@@ -146,6 +146,21 @@ def ticket_values(
     return joined.select("unique_id", "load_timestamp", *[values.get(c, F.col(c)).alias(c) for c in LOADED])
 
 
+def unnumbered_tickets(
+    assessed: DataFrame,
+    agentes: DataFrame,
+    productos: DataFrame,
+    categorias: DataFrame,
+    canales: DataFrame,
+    load_time: dt.datetime | Column,
+) -> DataFrame:
+    """Fact rows for the insertable candidates, ids resolved, without their own."""
+    created = load_time if isinstance(load_time, Column) else wall_time(load_time)
+    return ticket_values(assessed, agentes, productos, categorias, canales).select(
+        "unique_id", *LOADED, F.lit(None).cast("decimal(10,2)").alias("response_time_minutes"), created.alias("fecha_creacion")
+    )
+
+
 def new_ticket_rows(
     assessed: DataFrame,
     agentes: DataFrame,
@@ -157,10 +172,7 @@ def new_ticket_rows(
 ) -> DataFrame:
     """Fact rows for the insertable candidates, ids resolved, numbered after
     ``after_id``."""
-    created = load_time if isinstance(load_time, Column) else wall_time(load_time)
-    rows = ticket_values(assessed, agentes, productos, categorias, canales).select(
-        "unique_id", *LOADED, F.lit(None).cast("decimal(10,2)").alias("response_time_minutes"), created.alias("fecha_creacion")
-    )
+    rows = unnumbered_tickets(assessed, agentes, productos, categorias, canales, load_time)
     numbered = with_dense_ids(rows, "id_ticket", after_id, ["unique_id"])
     return numbered.select("id_ticket", *[c for c in rows.columns])
 
@@ -173,9 +185,9 @@ def batch_fates(staging: DataFrame, fact: DataFrame, clientes: DataFrame) -> Dat
     Whether a row passes depends on its own batch alone, so the batches needn't
     be loaded to know. Up to that batch an id's rows are quarantined, later ones
     are known. An id that never passes has no ``inserted_at``."""
-    assessed = stored(assess_candidates(candidates(staging, fact), clientes, per_batch=True), "assessed")
-    first = assessed.where(F.size("reasons") == 0).groupBy("unique_id").agg(F.min("load_timestamp").alias("inserted_at"))
-    return assessed.join(first, "unique_id", "left")
+    assessed = assess_candidates(candidates(staging, fact), clientes, per_batch=True)
+    passed = F.when(F.size("reasons") == 0, F.col("load_timestamp"))
+    return assessed.withColumn("inserted_at", F.min(passed).over(Window.partitionBy("unique_id", _apart())))
 
 
 def batch_counts(staging: DataFrame, fates: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketyard.functions.times import wall_time
-from ticketyard.functions.ids import current_max, with_dense_ids
+from ticketyard.functions.ids import current_max, stored_with_ids, with_dense_ids
 from ticketyard.operators import dimensions as dims
 from ticketyard.operators import tickets as tk
 from ticketyard.operators.audit import FAILED, OK, audit_frame
@@ -279,7 +279,7 @@ def _load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None) ->
     lookups = [wh.table(t).unionByName(members[t]) for t in ("productos", "categorias", "canales")]
     inserting = fates.where(F.col("load_timestamp") == F.col("inserted_at"))
     after = current_max(wh.table("fact_support_tickets"), "id_ticket")
-    tickets = stored(tk.new_ticket_rows(inserting, agents, *lookups, F.col("load_timestamp"), after), "tickets")
+    tickets = stored_with_ids(tk.unnumbered_tickets(inserting, agents, *lookups, F.col("load_timestamp")), "id_ticket", after)
     steps.append((FACT_AUDIT_NAME, FACT_AUDIT_MESSAGE, tickets))
     waiting = fates.where("inserted_at is null or load_timestamp < inserted_at")
     wh.append_once("quarantine/fact_support_tickets", tk.quarantined(waiting).withColumn("quarantined_at", F.col("load_timestamp")))
