@@ -208,3 +208,13 @@ def test_a_change_rewrites_only_its_partition(spark, monkeypatch):
     assert {r.id_canal: r.channel_name for r in wh.table("canales").collect()} == expected
     wh.truncate("canales")
     assert wh.table("canales").count() == 0
+
+
+def test_first_change_is_written_with_the_table(spark):
+    cities = [{"id_cliente": i, "customer_city": c} for i, c in enumerate(["Lima", "Quito", "Cusco"], 1)]
+    wh = given(spark, "test-first", clientes=cities)
+    nothing = spark.createDataFrame([], TABLES["clientes"])
+    wh.update("clientes", nothing, nothing)
+    assert not wh.has_folder(f"{wh.root}/clientes/all")
+    wh.update("clientes", spark.createDataFrame([(2, "Loja", None), (4, "Tena", None)], TABLES["clientes"]), wh.table("clientes").where("id_cliente = 3"))
+    assert {(r.id_cliente, r.customer_city) for r in wh.table("clientes").collect()} == {(1, "Lima"), (2, "Loja"), (4, "Tena")}

@@ -100,15 +100,14 @@ class Warehouse:
         table's first column, or add them, and remove the ids that ``removed`` has.
 
         Both must be stored, and not be read from this table while it changes."""
+        key = self.table(name).columns[0]
+        ids = reduce(DataFrame.unionAll, [rows.select(F.col(key).cast("long")) for rows in (changed, removed) if rows is not None])
         if not self.has_folder(self._all(name)):
-            copy = f"{self.root}/{name}/copy"
-            self._parted(name, self.table(name)).repartition("part").write.mode("overwrite").partitionBy("part").parquet(copy)
-            source, fs = self._fs_path(copy)
-            fs.rename(source, self._fs_path(self._all(name))[0])
+            if not ids.isEmpty():
+                self._write_first(name, ids, changed)
+            return
         table = self._parted(name, self.table(name))
-        key = table.columns[0]
         new = None if changed is None else self._parted(name, changed)
-        ids = reduce(DataFrame.unionAll, [rows.select(F.col(key).cast("long")) for rows in (changed, removed) if rows is not None])
         # As many values as the table has partitions, at most.
         touched = [r[0] for r in ids.select(F.floor(F.col(key) / PART_ROWS)).distinct().collect()]
         if not touched:
@@ -119,6 +118,15 @@ class Warehouse:
         writer = rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("part").parquet(self._all(name))
 
+    def _write_first(self, name: str, ids: DataFrame, changed: DataFrame | None) -> None:
+        """Write the partitioned table, with the first change already in it."""
+        key, copy = ids.columns[0], f"{self.root}/{name}/copy"
+        rows = self._parted(name, self.table(name).join(ids, key, "left_anti"))
+        rows = rows if changed is None else rows.unionByName(self._parted(name, changed))
+        rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(copy)
+        source, fs = self._fs_path(copy)
+        fs.rename(source, self._fs_path(self._all(name))[0])
+
     def _in_parts(self, name: str, parts: list[int]) -> DataFrame:
         rows = self.spark.read.schema(_with_part(TABLES[name])).parquet(self._all(name))
         return rows.where(F.col("part").isin(parts) & F.col(rows.columns[0]).isNotNull())
