@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketyard.llm import language_model, near_duplicates, packing, repeated_text, toxicity
+from ticketyard.llm import language_model, near_duplicates, packing, repeated_text, toxicity, wordhash
 from ticketyard.llm.bpe import byte_bpe
 from ticketyard.llm.encoding import encode_documents
 
@@ -75,6 +76,30 @@ def test_repeats_match_every_window(documents, rows, chunk, monkeypatch):
     assert Counter((r[0], r[1], bytes(r[2])) for r in found) == expected
 
 
+def test_finding_repeats_needs_little_memory_beside_the_texts():
+    # Random letters, made up for the test.
+    letters = np.random.default_rng(3).integers(97, 123, 4_000_000, dtype=np.uint8).tobytes().decode()
+    texts = [letters[i : i + 4_000] for i in range(0, len(letters), 4_000)]
+    table = pa.table({"doc_id": np.arange(len(texts)), "text_key": np.arange(len(texts)), "text": texts})
+    notes = pa.table({"to": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "data": pa.array([], pa.binary())})
+    wordhash.powers.cache_clear()
+    tracemalloc.start()
+    try:
+        asked = repeated_text._ask(200, 6)((pa.scalar(0),), table, notes)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert asked.num_rows == 6 and peak < 40_000_000
+
+
+def test_portions_keep_all_rows_in_order(monkeypatch):
+    monkeypatch.setattr(wordhash, "PORTION_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"text": ["abcdef", None, "", "ghijklmnopqrstu", "é", "vw"], "n": list(range(6))})
+    found = list(wordhash.portions([batch, batch.slice(0, 0), batch.slice(3)]))
+    assert [r for b in found for r in b.to_pylist()] == batch.to_pylist() + batch.slice(3).to_pylist()
+    assert len(found) > 2 and all(b.num_rows == 1 or sum(len((x or "").encode()) for x in b["text"].to_pylist()) <= 10 for b in found)
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = dict(repeated_text.maximal_repeats(np.frombuffer(b"xabcde\xffyabcde\xffzabcd\xff", dtype=np.uint8), 4))
     assert {k: sorted(v) for k, v in found.items()} == {5: [1, 8], 4: [1, 8, 15]}

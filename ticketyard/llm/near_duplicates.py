@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticketyard.operators.components import connected_components
 from ticketyard.sources.intermediate import stored
-from ticketyard.llm.wordhash import mix, slices, utf8, words
+from ticketyard.llm.wordhash import mix, portions, slices, utf8, words
 
 REGISTERS = 224
 #: The chance that a pair at the threshold shares no band, at most.
@@ -70,7 +70,7 @@ def sketch(found: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sizes, keys, registers = [], [], []
             for found in shingle_sets(batch["text"], size):
                 sizes.append(len(found))

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ticketyard.llm.wordhash import EXACT, mix, powers, slices, utf8
 
 GRAM = 20
-CHUNK_BYTES = 8 << 20
-SUFFIX_BYTES = 1 << 20
+CHUNK_BYTES = 4 << 20
+SUFFIX_BYTES = 1 << 18
 GAP = 0xFF  # never part of UTF-8
 
 
@@ -60,29 +60,36 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 def _ranks(values: np.ndarray) -> np.ndarray:
     order = np.argsort(values)
     ordered = values[order]
-    ranks = np.empty(len(values), dtype=np.uint64)
-    ranks[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])), dtype=np.uint64)
+    steps = ordered[1:] != ordered[:-1]
+    del ordered
+    ranks = np.zeros(len(values), dtype=np.uint32)
+    ranks[order[1:]] = np.cumsum(steps, dtype=np.uint32)
     return ranks
 
 
-def _shifted(values: np.ndarray, by: int) -> np.ndarray:
-    return np.concatenate((values[by:], np.zeros(min(by, len(values)), dtype=values.dtype)))
+def _joined(high: np.ndarray, low: np.ndarray, by: int, bits: int) -> np.ndarray:
+    """Each value of `high` followed by the `bits` of that `by` places on in `low`."""
+    out = high.astype(np.uint64)
+    out <<= np.uint64(bits)
+    out[: max(len(low) - by, 0)] |= low[by:]
+    return out
 
 
 def maximal_repeats(data: np.ndarray, length: int) -> Iterator[tuple[int, list[int]]]:
     """(common length, occurrences) of each maximal repeat of at least `length`
     bytes in texts that are joined and ended by GAP."""
-    words = np.zeros(len(data), dtype=np.uint64)
-    depth = min(8, length)
-    for k in range(depth):
-        words |= _shifted(data, k).astype(np.uint64) << np.uint64(56 - 8 * k)
+    words, depth = data, min(8, length)
+    for k in range(1, depth):
+        words = _joined(words, data, k, 8)
     ranks = _ranks(words)
+    del words
     while depth < length:
         step = min(depth, length - depth)
-        ranks = _ranks(ranks << np.uint64(32) | _shifted(ranks, step))
+        ranks = _ranks(_joined(ranks, ranks, step, 32))
         depth += step
     ends = np.flatnonzero(data == GAP)
-    rest = ends[np.searchsorted(ends, np.arange(len(data)))] - np.arange(len(data))
+    rest = np.repeat(ends.astype(np.uint32), np.diff(ends, prepend=-1))
+    rest -= np.arange(len(data), dtype=np.uint32)
     suffixes = np.flatnonzero(rest >= length)
     suffixes = suffixes[np.argsort(ranks[suffixes], kind="stable")]
     if not len(suffixes):
@@ -333,7 +340,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, whole_characters: bo
     last = F.lit((1 << 63) - 1)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text").withColumn("text_key", F.coalesce(F.xxhash64("text"), F.lit(0)))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, shards = total // CHUNK_BYTES + 1, total // (4 * CHUNK_BYTES) + 6
+    chunks, shards = total // CHUNK_BYTES + 1, total // (8 * CHUNK_BYTES) + 6
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(chunks)))
 
     keys = texts.where(F.octet_length("text") >= length).select("doc_id", "text_key", F.crc32("text").alias("check"), "chunk")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketyard.sources.intermediate import stored
-from ticketyard.llm.wordhash import EXACT, mix, powers, slices, utf8, words
+from ticketyard.llm.wordhash import EXACT, SLICE_BYTES, mix, portions, powers, slices, utf8, words
 
 WINDOW, STEP = 32, 16
 HIDDEN = 8
@@ -38,13 +38,13 @@ def _keys(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.n
     place where each word's runs begin. A run may include the space on either
     side of a word; slot 0 stands for runs over several words."""
     data, offsets = utf8(pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(column.cast(pa.string()), ""), pa.scalar(" " * max(RUNS)), ""))
-    for first, last in slices(offsets, 1 << 20):
+    for first, last in slices(offsets):
         at = offsets[first : last + 1] - offsets[first]
         own = _FOLD[data[offsets[first] : offsets[last]]]
         hashes, before = words(own, at)
         space = own == 32
         begins = np.flatnonzero(space[:-1] & ~space[1:])
-        power, inverse = powers(1 << max(20, len(own).bit_length()))
+        power, inverse = powers(1 << max(SLICE_BYTES.bit_length() - 1, len(own).bit_length()))
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(EXACT[own] * power[: len(own)], dtype=np.uint64)))
         spaces = np.concatenate(([0], np.cumsum(space)))
         runs = []
@@ -250,7 +250,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: Callable[[
         weights, tables = pickle.loads(model.value)
         network = Network(2 + len(RUNS))
         network.weights, tables = weights, [t.astype(np.float32) for t in tables]
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score(batch["text"], network, tables))], [*batch.schema.names, "score"])
 
     return marked.mapInArrow(run, schema)

@@ -8,14 +8,17 @@ different words collide with a probability of about 2**-64 a pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+#: Text hashed at a time; the arrays for it take about 50 times as much memory.
+SLICE_BYTES = 1 << 18
+#: Text of a batch that a map over batches takes and returns at a time.
+PORTION_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -67,6 +70,14 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in order, in batches of about PORTION_BYTES of `text`."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        for first, last in slices(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), PORTION_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and for each text the number of words
     before it (with the total at the end)."""
