@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketyard import warehouse
+from ticketyard.operators import dimensions as dims
 from ticketyard.operators.key_filter import rows_with_keys
 from ticketyard.operators.quality import stale_report_periods
 from ticketyard.operators.staging import normalized
@@ -40,6 +41,19 @@ def given(spark, label, **tables):
     return wh
 
 
+def counted(staging):
+    """The same staging, and a function that says how often its rows were read."""
+    spark, n = staging.sparkSession, staging.count()
+    read = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return staging.mapInArrow(run, staging.schema), lambda: read.value / n
+
+
 def random_batches(rnd):
     rows = []
     for n in range(260):
@@ -91,11 +105,38 @@ def test_one_pass_over_all_batches_equals_loading_them_in_turn(spark):
     assert again.tickets.count() == 0 and all(rows.count() == 0 for rows in again.members.values())
 
 
+def test_staging_is_read_once_for_all_dimensions(spark):
+    staging, reads = counted(staged(spark, random_batches(random.Random(3))))
+    names = dims.staged_names(staging)
+    assert reads() == 1
+    wh = given(spark, "reads", agentes=[{"id_agente": 5, "agent_name": "Ben"}])
+    loading.load_backlog(wh, staging, names=names)
+    upkeep.refresh_tickets(wh, staging, NOW, names)
+    assert reads() <= 6
+
+
+def test_names_stand_for_the_staged_rows(spark):
+    rows = random_batches(random.Random(4))
+    rows += [(5, {}), (5, {"agent_name": "Ana", "supervisor": "S3"}), (6, {"category": "Returns"}), *rows[:40]]
+    staging = staged(spark, rows)
+    names = dims.staged_names(staging)
+    for spec in dims.DIMENSIONS:
+        dim = given(spark, "names", canales=[{"id_canal": 1, "channel_name": "Chat"}]).table(spec.table)
+        for operator in (dims.flagged_members, dims.members_by_batch):
+            found, expected = (Counter(map(str, operator(t, dim, spec).collect())) for t in (dims.names_of(names, spec), staging))
+            assert found == expected and found
+    agents = given(spark, "names").table("agentes")
+    found, expected = ({str(r) for r in dims.agent_attribute_conflicts(t, agents).collect()} for t in (dims.names_of(names, dims.AGENTS), staging))
+    assert found == expected and len(found) > 5
+
+
 def test_key_filter_cuts_the_table_before_it_is_shuffled(spark):
     table = spark.range(20_000).selectExpr("concat('k', id) as key", "id")
     keys = spark.createDataFrame([(f"k{i}",) for i in range(0, 30_000, 100)] + [("k100",), (None,)], "key string")
     assert {r.id for r in rows_with_keys(table, keys, "key").collect()} == set(range(0, 20_000, 100))
     assert rows_with_keys(table, keys.limit(0), "key").count() == 0
+    near = {r.id for r in rows_with_keys(table, keys, "key", exact=False).collect()}
+    assert near >= set(range(0, 20_000, 100)) and len(near) < 3000
 
 
 @pytest.fixture(scope="module")

@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from ticketyard.functions.times import wall_time
 from ticketyard.functions.ids import with_dense_ids
 from ticketyard.functions.text import too_wide
+from ticketyard.sources.intermediate import stored
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,23 @@ CHANNELS = DimensionSpec(
 DIMENSIONS = [AGENTS, CUSTOMERS, PRODUCTS, CATEGORIES, CHANNELS]
 
 
+def staged_names(staging: DataFrame) -> DataFrame:
+    """The different keys and attributes that each batch (load_timestamp) has for
+    each dimension, with the number of ``staged_rows`` that hold them. Staging is
+    read once for all dimensions."""
+    sets = [["load_timestamp", *spec.keys, *spec.attributes] for spec in DIMENSIONS]
+    columns = dict.fromkeys(c for names in sets for c in names)
+    # a dimension's own key is grouped in its set only
+    dimension = F.coalesce(*[F.when(F.grouping(spec.keys[0]) == 0, F.lit(spec.table)) for spec in DIMENSIONS])
+    return stored(staging.groupingSets(sets, *columns).agg(dimension.alias("dimension"), F.count("*").alias("staged_rows")), "names", "dimension")
+
+
+def names_of(names: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The part of :func:`staged_names` that belongs to one dimension. It can stand
+    for staging wherever only the dimension's columns count."""
+    return names.where(F.col("dimension") == spec.table).select("load_timestamp", *spec.keys, *spec.attributes, "staged_rows")
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:
@@ -164,11 +182,13 @@ def new_dimension_rows(
 def agent_attribute_conflicts(staging: DataFrame, agentes: DataFrame) -> DataFrame:
     """New agents whose staged rows carry more than one (supervisor, manager,
     tenure_bucket) tuple: one row per tuple with its staging row count and
-    whether the load keeps it (the smallest tuple, NULL lowest)."""
+    whether the load keeps it (the smallest tuple, NULL lowest). Rows that stand
+    for several staged ones have their number in ``staged_rows``."""
+    staged_rows = F.sum("staged_rows") if "staged_rows" in staging.columns else F.count(F.lit(1))
     rows = staging.where(F.col("agent_name").isNotNull())
     new_rows = rows.join(agentes.select("agent_name"), "agent_name", "left_anti")
     tuples = new_rows.groupBy("agent_name", "supervisor", "manager", "tenure_bucket").agg(
-        F.count(F.lit(1)).alias("staging_rows")
+        staged_rows.alias("staging_rows")
     )
     per_name = tuples.groupBy("agent_name").agg(
         F.count(F.lit(1)).alias("_tuples"),

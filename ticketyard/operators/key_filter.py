@@ -22,15 +22,21 @@ def _bit_is_set(bitmap: Column, position: Column) -> Column:
     return F.call_function("getbit", byte, (position % 8).cast("int")) == 1
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def rows_with_keys(table: DataFrame, keys: DataFrame, column: str, exact: bool = True) -> DataFrame:
     """The rows of ``table`` whose ``column`` is among the values of ``keys``. Null
-    is no key; repeated keys make no difference."""
-    keys = stored(keys.select(column).where(F.col(column).isNotNull()).distinct(), "keys")
+    is no key; repeated keys make no difference.
+
+    If the result meets the keys in a join anyway, ``exact=False`` spares one here:
+    the rows that pass by chance stay, and ``keys`` are read twice as they are."""
+    keys = keys.select(column).where(F.col(column).isNotNull())
+    keys = stored(keys.distinct(), "keys") if exact else keys
     bitmaps = keys.count() * BITS_PER_KEY // BITMAP_BITS + 1
     slot = F.pmod(F.xxhash64(column), F.lit(bitmaps * BITMAP_BITS))
     held = keys.select(F.floor(slot / BITMAP_BITS).alias("_bitmap"), (slot % BITMAP_BITS).alias("_at"))
     filters = held.groupBy("_bitmap").agg(F.bitmap_construct_agg("_at").alias("_bits"))
     near = table.withColumn("_bitmap", F.floor(slot / BITMAP_BITS)).join(F.broadcast(filters), "_bitmap")
     near = near.where(_bit_is_set(F.col("_bits"), slot % BITMAP_BITS)).select(*table.columns)
+    if not exact:
+        return near
     # Keys are distinct, so this is a semi-join; one named so would be moved before the filter.
     return near.join(keys, column).select(*table.columns)

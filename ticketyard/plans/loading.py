@@ -235,7 +235,7 @@ class BacklogLoad:
     audit: DataFrame
 
 
-def load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None = None) -> BacklogLoad:
+def load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None = None, names: DataFrame | None = None) -> BacklogLoad:
     """Load all waiting batches in one pass, with the result of a model load run
     for each load_timestamp after another.
 
@@ -246,26 +246,28 @@ def load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None = No
     ``loads`` names the load_timestamps if some of them may have no rows. They must
     belong to these loads alone: agents created at one of them are taken for
     members that a stopped run has inserted, unknown to earlier batches. A failure
-    is then logged at the first of them."""
+    is then logged at the first of them. ``names`` are the staged names of all
+    dimensions, if they are at hand (see ``dimensions.staged_names``)."""
     if loads is None:
-        return _load_backlog(wh, staging, None)
+        return _load_backlog(wh, staging, None, names)
     try:
-        return _load_backlog(wh, staging, loads)
+        return _load_backlog(wh, staging, loads, names)
     except Exception as exc:  # logged, then raised again
         _log_failure(AuditWriter(wh), loads.agg(F.min("load_timestamp")).first()[0], str(exc)[:500])
         raise
 
 
-def _load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None) -> BacklogLoad:
+def _load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None, names: DataFrame | None) -> BacklogLoad:
     members, steps = {}, []
+    names = dims.staged_names(staging) if names is None else names
     for spec in dims.DIMENSIONS:
-        dim = wh.table(spec.table)
-        found = stored(dims.members_by_batch(staging, dim, spec), "members")
+        dim, own_names = wh.table(spec.table), dims.names_of(names, spec)
+        found = stored(dims.members_by_batch(own_names, dim, spec), "members")
         rows = dims.numbered_rows(found, spec, F.col("load_timestamp"), current_max(dim, spec.id_col))
         members[spec.table] = stored(rows, spec.table)
         if spec is dims.AGENTS:
             new = found.where(F.size("reasons") == 0).select("agent_name", F.col("load_timestamp").alias("loaded_at"))
-            at_load = staging.join(new, "agent_name").where(F.col("load_timestamp") == F.col("loaded_at"))
+            at_load = own_names.join(new, "agent_name").where(F.col("load_timestamp") == F.col("loaded_at"))
             conflicts = dims.agent_attribute_conflicts(at_load, dim).join(new, "agent_name")
             wh.append_once("agent_conflicts", conflicts)
         wh.append_once(f"quarantine/{spec.table}", found.where(F.size("reasons") > 0).withColumnRenamed("load_timestamp", "quarantined_at"))
@@ -294,7 +296,7 @@ def _load_backlog(wh: Warehouse, staging: DataFrame, loads: DataFrame | None) ->
     # One row for each batch and step, and the one that closes a run.
     labels = [(i, name, message) for i, (name, message, _) in enumerate(steps)] + [(len(steps), PIPELINE_AUDIT_NAME, PIPELINE_OK_MESSAGE)]
     named = F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(n).alias("nombre_tabla"), F.lit(m).cast("string").alias("mensaje")) for i, n, m in labels]))
-    log = (staging if loads is None else loads).select("load_timestamp").distinct().select("load_timestamp", named).join(inserted, ["load_timestamp", "step"], "left")
+    log = (names if loads is None else loads).select("load_timestamp").distinct().select("load_timestamp", named).join(inserted, ["load_timestamp", "step"], "left")
     log = log.select(
         "step", "nombre_tabla", F.coalesce("n", F.lit(0)).alias("filas_afectadas"), F.lit("INSERT").alias("operacion"), F.col("load_timestamp").alias("fecha_proceso"),
         F.lit(acting_user(wh.spark)).alias("usuario_proceso"), F.col("load_timestamp").alias("fecha_carga_parametro"), "mensaje", F.lit(OK).alias("estado"),

@@ -60,18 +60,28 @@ def resent_versions(wh: Warehouse, staging: DataFrame, tickets: DataFrame) -> Da
     return values.groupBy("unique_id").agg(F.max_by(F.struct("load_timestamp", *tk.LOADED), "load_timestamp").alias("v")).select("unique_id", "v.*")
 
 
-def refresh_tickets(wh: Warehouse, staging: DataFrame, run_time: dt.datetime) -> DataFrame:
+def resent_tickets(fact: DataFrame, staging: DataFrame) -> DataFrame:
+    """unique_id and fecha_creacion of the tickets that a later batch holds again."""
+    newest = stored(staging.groupBy("unique_id").agg(F.max("load_timestamp").alias("newest")), "newest")
+    loaded = rows_with_keys(fact.select("unique_id", "fecha_creacion"), newest, "unique_id", exact=False)
+    return loaded.join(newest, "unique_id").where("fecha_creacion is null or newest > fecha_creacion").drop("newest")
+
+
+def refresh_tickets(wh: Warehouse, staging: DataFrame, run_time: dt.datetime, names: DataFrame | None = None) -> DataFrame:
     """Give loaded tickets the values of corrected versions that were sent again.
 
     New names enter the dimensions first. All columns that a load fills are
     replaced, by nulls too. Returns the changed tickets with the names that their
-    ids point to."""
+    ids point to. ``names`` are those of ``dimensions.staged_names``, if at hand."""
     audit = loading.AuditWriter(wh)
+    names = dims.staged_names(staging) if names is None else names
     for spec in dims.DIMENSIONS:
-        loading.load_dimension(wh, staging, spec, run_time, audit)
+        loading.load_dimension(wh, dims.names_of(names, spec), spec, run_time, audit)
     fact = wh.table("fact_support_tickets")
-    tickets = stored(rows_with_keys(fact, staging, "unique_id"), "tickets")
-    versions = stored(resent_versions(wh, staging, tickets), "versions")
+    # Whole rows are only read of tickets that came again.
+    resent = stored(resent_tickets(fact, staging), "resent")
+    versions = stored(resent_versions(wh, rows_with_keys(staging, resent, "unique_id", exact=False), resent), "versions")
+    tickets = stored(rows_with_keys(fact, versions, "unique_id"), "tickets")
     changed = tickets.alias("old").join(versions.alias("new"), "unique_id").where(differs("old", "new", tk.LOADED))
     changed = stored(changed.select(*[F.col(f"new.{c}" if c in tk.LOADED else c) for c in fact.columns], F.col("new.load_timestamp").alias("resent_at")), "changed")
     wh.update("fact_support_tickets", changed.drop("resent_at"))
@@ -173,8 +183,9 @@ def nightly_refresh(spark: SparkSession, folder: str, run_time=DEFAULT_LOAD_TIME
     wh, now = Warehouse.for_run(spark, folder, "nightly"), as_timestamp(run_time)
     merge_cities(wh, now)
     staging = loading.load_staging_table(wh)
-    loading.load_backlog(wh, staging)
-    refresh_tickets(wh, staging, now)
-    refresh_agents(wh, staging, now)
+    names = dims.staged_names(staging)
+    loading.load_backlog(wh, staging, names=names)
+    refresh_tickets(wh, staging, now, names)
+    refresh_agents(wh, dims.names_of(names, dims.AGENTS), now)
     periods = quality.stored_periods(wh.table("reportes_resumen")).select("fecha_inicio", "fecha_fin")
     return replace_periods(wh, stored(periods, "periods"), now)
