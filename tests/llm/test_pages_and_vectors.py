@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ticketyard.llm.code_search import nearest_codes, sign_code
-from ticketyard.llm.near_vectors import near_vectors
+from ticketyard.llm.near_vectors import _directions, collisions, near_vectors
 from ticketyard.llm.page_text import extract_text
 from ticketyard.llm.web_archives import INFLATED, _Inflated, archive_pages
 
@@ -101,6 +101,18 @@ def test_near_vectors_match_all_pairs(spark, vectors):
     assert {r[0]: tuple(r[1:]) for r in near_vectors(table, 0.95).collect()} == expected
 
 
+@pytest.mark.parametrize("size", [1, 254, 255, 256, 257, 65_536])
+def test_collisions_count_the_lines_whose_windows_hold_a_vector(size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(4, 16))
+    x, y = (centres[rng.integers(0, 4, n)] + rng.normal(size=(n, 16)) * 0.2 for n in (20, size))
+    y[size // 2 :] = y[0]
+    lines = _directions(16)[2]
+    expected = sum((np.abs(a[:, None] - b[None]) <= 0.3).astype(int) for a, b in zip((x @ lines).T, (y @ lines).T))
+    found = collisions(x, y, 0.3)
+    assert (found == expected).all() and found.nbytes == found.size
+
+
 def test_nearest_codes_match_a_full_scan(spark, vectors):
     codes = {i: sum(1 << b for b, c in enumerate(v[:64]) if c is not None and c > 0) for i, v in vectors if v is not None}
     table = spark.createDataFrame(vectors, "id long, embedding array<double>").select("id", sign_code("embedding").alias("code"))

Count shared windows by places in the sorted order (op9_near_vectors)

Symptom: op9_near_vectors took 4037 CPU seconds per GB over 51,282 vectors, nearly all of it in Python.
Evidence: a profile of one task's share spent 70 % of its time counting collisions: each of the 48 lines built a table of steps for every pair of vectors, summed it up and scattered it back into the order of the vectors.
Fix: a vector lies in a window if its place in the sorted order lies between the window's ends, which is one comparison of small whole numbers for each pair; a block that is compared with itself is also read and normalised once instead of twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 440 -> 334 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 16765 -> 2824 s, shuffle 11.64 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 194 -> 35 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 839 -> 499 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 68 -> 33 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -65,17 +65,17 @@ def collisions(x: np.ndarray, y: np.ndarray, reach: float) -> np.ndarray:
     """For each pair, on how many lines y lies in the window around x."""
     _, _, lines = _directions(x.shape[1])
     if len(x) * len(y) <= 4096:
-        return (np.abs((x @ lines)[:, None] - (y @ lines)[None]) <= reach).sum(axis=2)
-    counts = np.zeros((len(x), len(y) + 1), dtype=np.int16)
-    rows = np.arange(len(x))
+        return (np.abs((x @ lines)[:, None] - (y @ lines)[None]) <= reach).sum(axis=2, dtype=np.uint8)
+    counts = np.zeros((len(x), len(y)), dtype=np.uint8)
+    # Places below a window wrap around to numbers above its width.
+    small = np.min_scalar_type(len(y))
+    place = np.empty(len(y), dtype=small)
     for a, b in zip((x @ lines).T, (y @ lines).T):
         order = np.argsort(b)
+        place[order] = np.arange(len(y))
         low, high = np.searchsorted(b[order], a - reach), np.searchsorted(b[order], a + reach, side="right")
-        steps = np.zeros((len(x), len(y) + 1), dtype=np.int16)
-        np.add.at(steps, (rows, low), 1)
-        np.add.at(steps, (rows, high), -1)
-        counts[:, order] += np.cumsum(steps, axis=1, dtype=np.int16)[:, :-1]
-    return counts[:, :-1]
+        counts += place - low.astype(small)[:, None] < (high - low).astype(small)[:, None]
+    return counts
 
 
 def _compare(cosine: float, reach: float):
@@ -95,14 +95,17 @@ def _compare(cosine: float, reach: float):
             left, right = rows[block[rows] == low[rows[0]]], rows[block[rows] == high[rows[0]]]
             if not len(left) or not len(right) or len(rows) < 2:
                 continue
-            x, y = (_unit(table["embedding"].take(pa.array(r)), int(size[rows[0]])) for r in (left, right))
+            alone = low[rows[0]] == high[rows[0]]  # a block against itself
+            x = _unit(table["embedding"].take(pa.array(left)), int(size[rows[0]]))
+            y = x if alone else _unit(table["embedding"].take(pa.array(right)), int(size[rows[0]]))
             i, j = np.nonzero(collisions(x, y, reach) >= least)
-            keep = i < j if low[rows[0]] == high[rows[0]] else np.ones(len(i), dtype=bool)
+            keep = i < j if alone else np.ones(len(i), dtype=bool)
             i, j = i[keep], j[keep]
             found = np.concatenate([np.einsum("ij,ij->i", x[i[p : p + 65536]], y[j[p : p + 65536]]) for p in range(0, len(i), 65536)] or [np.zeros(0)]) >= cosine
             i, j = i[found], j[found]
             if at := int(number[rows[0]]):
-                u, v = _cells(x, reach), _cells(y, reach)
+                u = _cells(x, reach)
+                v = u if alone else _cells(y, reach)
                 met = np.zeros(len(i), dtype=bool)
                 for earlier in range(at):
                     met |= (u[i, earlier] == v[j, earlier]).all(axis=1)
