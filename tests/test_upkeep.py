@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ticketyard import warehouse
 from ticketyard.operators import dimensions as dims
+from ticketyard.operators import key_filter
 from ticketyard.operators.key_filter import rows_with_keys
 from ticketyard.operators.quality import stale_report_periods
 from ticketyard.operators.staging import normalized
-from ticketyard.operators.tickets import batch_counts, quarantine_backlog
+from ticketyard.operators.tickets import batch_counts, candidates, quarantine_backlog
 from ticketyard.plans import loading, upkeep
 from ticketyard.schemas import STAGING, STAGING_TEXT_FIELDS, TABLES
 from ticketyard.session import new_run_folder
@@ -130,13 +131,26 @@ def test_names_stand_for_the_staged_rows(spark):
     assert found == expected and len(found) > 5
 
 
-def test_key_filter_cuts_the_table_before_it_is_shuffled(spark):
+def test_key_filter_cuts_the_table_before_it_is_shuffled(spark, monkeypatch):
     table = spark.range(20_000).selectExpr("concat('k', id) as key", "id")
     keys = spark.createDataFrame([(f"k{i}",) for i in range(0, 30_000, 100)] + [("k100",), (None,)], "key string")
     assert {r.id for r in rows_with_keys(table, keys, "key").collect()} == set(range(0, 20_000, 100))
     assert rows_with_keys(table, keys.limit(0), "key").count() == 0
     near = {r.id for r in rows_with_keys(table, keys, "key", exact=False).collect()}
     assert near >= set(range(0, 20_000, 100)) and len(near) < 3000
+    monkeypatch.setattr(key_filter, "MOST_BITMAPS", 1)
+    many = table.where("id % 2 = 0").select("key")
+    assert {r.id for r in rows_with_keys(table, many, "key").collect()} == set(range(0, 20_000, 2))
+
+
+def test_candidates_shuffle_staged_rows_once(spark):
+    # staged ids are neither made distinct nor joined on their own
+    staging = staged(spark, [(0, {"unique_id": u, "row_number": i}) for i, u in enumerate(["a", "a", "b", "c", "c", None, None])])
+    fact = given(spark, "candidates", fact_support_tickets=[{"id_ticket": i, "unique_id": u} for i, u in enumerate("bxb")]).table("fact_support_tickets")
+    found = candidates(staging, fact)
+    assert sorted(r.row_number for r in found.collect()) == [0, 1, 3, 4, 5, 6]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftAnti") == 1
+    assert "/keys-" not in str(found.inputFiles())
 
 
 @pytest.fixture(scope="module")

@@ -1,9 +1,10 @@
 """Find the rows of a large table that hold one of a batch's keys, without
 shuffling the table.
 
-The keys set bits in bitmaps, which are broadcast at two bytes a key; a row whose
-bit isn't set holds none of the keys and is dropped where it is read. About one
-row in sixteen passes by chance, so those that are left meet the keys themselves.
+The keys set bits in bitmaps, which are broadcast at two bytes a key and 8 MB at
+most; a row whose bit isn't set holds none of the keys and is dropped where it is
+read. About one row in sixteen passes by chance, more of them beyond four million
+keys, so those that are left meet the keys themselves.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from ticketyard.sources.intermediate import stored
 
 BITMAP_BITS = 1 << 15
 BITS_PER_KEY = 16
+MOST_BITMAPS = 2048
 
 
 def _bit_is_set(bitmap: Column, position: Column) -> Column:
@@ -30,7 +32,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, column: str, exact: bool =
     the rows that pass by chance stay, and ``keys`` are read twice as they are."""
     keys = keys.select(column).where(F.col(column).isNotNull())
     keys = stored(keys.distinct(), "keys") if exact else keys
-    bitmaps = keys.count() * BITS_PER_KEY // BITMAP_BITS + 1
+    bitmaps = min(keys.count() * BITS_PER_KEY // BITMAP_BITS + 1, MOST_BITMAPS)
     slot = F.pmod(F.xxhash64(column), F.lit(bitmaps * BITMAP_BITS))
     held = keys.select(F.floor(slot / BITMAP_BITS).alias("_bitmap"), (slot % BITMAP_BITS).alias("_at"))
     filters = held.groupBy("_bitmap").agg(F.bitmap_construct_agg("_at").alias("_bits"))

@@ -71,8 +71,9 @@ def with_typing(df: DataFrame) -> DataFrame:
 
 def candidates(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """Staged rows whose unique_id is not in the fact (NULL ids kept). The fact's
-    ids are cut down to staged ones before they are shuffled."""
-    return staging.join(rows_with_keys(fact.select("unique_id"), staging, "unique_id"), "unique_id", "left_anti")
+    ids are cut down to about the staged ones before they are shuffled."""
+    known = rows_with_keys(fact.select("unique_id"), staging, "unique_id", exact=False)
+    return staging.join(known, "unique_id", "left_anti")
 
 
 def city_lookup(clientes: DataFrame) -> DataFrame:
